@@ -153,11 +153,19 @@ def targets(target_cells: DataFrame) -> DataFrame:
     return out.withColumn("data", F.when(valid, F.make_date("ano", "mes", F.lit(1))))
 
 
+def unique_rows(instalment_rows: DataFrame) -> DataFrame:
+    """Each (arquivo, linha) once. A workbook that landed twice repeats every
+    row exactly, so a plain ``distinct`` is the same as keeping one row per
+    key, and it runs as a hash aggregation (``dropDuplicates`` on a key keeps
+    ``first`` of every other column, which forces a sort-based one)."""
+    return instalment_rows.distinct()
+
+
 def instalment_sales(instalment_rows: DataFrame) -> DataFrame:
     """Instalment sales workbook rows, each (file, row) once, with the payment
     date and instalment amount typed. A date cell wins over date text; a
     numeric amount (rounded to cents) wins over amount text."""
-    rows = instalment_rows.dropDuplicates([FILE, LINE])
+    rows = unique_rows(instalment_rows)
     amount = F.when(F.col("valor_parcela_num").isNotNull(), money_from_number("valor_parcela_num")).otherwise(
         parse_money("valor_parcela_texto")
     )

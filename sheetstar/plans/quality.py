@@ -13,7 +13,7 @@ from sheetstar.functions.money import parse_money
 from sheetstar.functions.text import fold_accents, fold_spaces, normalize_phone
 from sheetstar.operators.graph import connected_components
 from sheetstar.operators.sheets import FILE, LINE, clean_header_names, header_cells, unpivot_cells
-from sheetstar.plans.bronze import BLOCK_END, instalment_sales
+from sheetstar.plans.bronze import BLOCK_END, instalment_sales, unique_rows
 
 
 # Header cells each sheet kind must carry, by line and cell.
@@ -139,7 +139,7 @@ def expense_item_spelling_issues(spark: SparkSession, bronze_expenses: DataFrame
 def duplicate_sale_rows_report(instalment_rows: DataFrame) -> DataFrame:
     """Sets of rows of one workbook that agree on every cell but the row
     number; repeated (file, row) copies count once."""
-    rows = instalment_rows.dropDuplicates([FILE, LINE])
+    rows = unique_rows(instalment_rows)
     cells = [c for c in rows.columns if c not in (FILE, LINE)]
     sets = rows.groupBy(FILE, *cells).agg(F.array_sort(F.collect_list(LINE)).alias("linhas"))
     return sets.select(FILE, "linhas", F.size("linhas").cast("bigint").alias("copias")).filter(F.col("copias") >= 2)

@@ -234,17 +234,17 @@ def processor_forecast_report(spark: SparkSession, source_dir: str) -> DataFrame
 def seller_sales_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Instalment sales per seller name, year and quarter."""
     L = _layers(spark, source_dir)
-    return reports.seller_sales_by_quarter(L.fact_instalment_sales, L.dim_seller, L.dim_calendar)
+    return reports.seller_sales_by_quarter(L.instalment_terms, L.dim_seller, L.dim_calendar)
 
 
 def receivables_aging_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outstanding instalments per seller by months ahead of the as-of day."""
-    return reports.receivables_aging_by_seller(_layers(spark, source_dir).fact_instalment_sales, DEFAULT.aging_as_of)
+    return reports.receivables_aging_by_seller(_layers(spark, source_dir).instalment_terms, DEFAULT.aging_as_of)
 
 
 def expense_category_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expense totals per unit, category and month."""
-    return reports.expense_category_monthly(_layers(spark, source_dir).fact_expenses)
+    return reports.expense_category_monthly(_layers(spark, source_dir).expense_amounts)
 
 
 def actual_vs_forecast_cash_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,12 +255,12 @@ def actual_vs_forecast_cash_monthly(spark: SparkSession, source_dir: str) -> Dat
 def processor_vs_receivables_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processor billing against instalments due, per month."""
     L = _layers(spark, source_dir)
-    return reports.processor_vs_receivables_reconciliation(L.fact_processor_revenue, L.payment_schedule)
+    return reports.processor_vs_receivables_reconciliation(L.processor_amounts, L.schedule_amounts)
 
 
 def product_type_monthly_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Instalment sales mix per product type and month."""
-    return reports.product_type_monthly_mix(_layers(spark, source_dir).fact_instalment_sales)
+    return reports.product_type_monthly_mix(_layers(spark, source_dir).instalment_terms)
 
 
 def seller_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def customer_value_both_units(spark: SparkSession, source_dir: str) -> DataFrame
 def weekday_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales count and amount per unit and weekday."""
     L = _layers(spark, source_dir)
-    return reports.weekday_sales_profile(L.fact_cash_sales, L.fact_instalment_sales, L.dim_calendar)
+    return reports.weekday_sales_profile(L.cash_amounts, L.instalment_terms, L.dim_calendar)
 
 
 def late_file_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ class Layers:
     @property
     def fact_seller_daily(self) -> DataFrame:
         return self._get(
-            "fact_seller_daily", lambda: silver.fact_seller_daily(self.fact_instalment_sales, self.settings)
+            "fact_seller_daily", lambda: silver.fact_seller_daily(self.instalment_terms, self.settings)
         )
 
     @property
@@ -132,12 +132,53 @@ class Layers:
             "fact_processor_forecast", lambda: silver.fact_processor_forecast(self.bronze_processor_forecast)
         )
 
+    # id-free views of the facts, for marts that only sum them; a stored
+    # fact (from a refresh) is used when there is one
+    def _stored_or(self, fact: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if fact in self._frames:
+            return self._frames[fact]
+        return self._get(name, build)
+
+    @property
+    def expense_amounts(self) -> DataFrame:
+        return self._stored_or(
+            "fact_expenses", "expense_amounts", lambda: silver.expense_lines(self.bronze_expenses, self.settings)
+        )
+
+    @property
+    def processor_amounts(self) -> DataFrame:
+        return self._stored_or(
+            "fact_processor_revenue",
+            "processor_amounts",
+            lambda: silver.processor_amounts(self.bronze_processor_revenue),
+        )
+
+    @property
+    def cash_amounts(self) -> DataFrame:
+        return self._stored_or(
+            "fact_cash_sales", "cash_amounts", lambda: silver.cash_amounts(self.bronze_cash_sales)
+        )
+
+    @property
+    def instalment_terms(self) -> DataFrame:
+        return self._stored_or(
+            "fact_instalment_sales",
+            "instalment_terms",
+            lambda: silver.instalment_terms(self.bronze_instalment_sales, self.dim_seller),
+        )
+
+    @property
+    def schedule_amounts(self) -> DataFrame:
+        return self._stored_or(
+            "payment_schedule", "schedule_amounts", lambda: silver.schedule_amounts(self.instalment_terms)
+        )
+
     # gold
     @property
     def monthly_pnl_cash(self) -> DataFrame:
         return self._get(
             "monthly_pnl_cash",
-            lambda: gold.monthly_pnl_cash(self.spark, self.fact_cash_sales, self.fact_expenses, self.settings),
+            lambda: gold.monthly_pnl_cash(self.spark, self.cash_amounts, self.expense_amounts, self.settings),
         )
 
     @property
@@ -146,10 +187,10 @@ class Layers:
             "monthly_pnl_instalment",
             lambda: gold.monthly_pnl_instalment(
                 self.spark,
-                self.fact_instalment_sales,
-                self.fact_expenses,
-                self.payment_schedule,
-                self.fact_processor_revenue,
+                self.instalment_terms,
+                self.expense_amounts,
+                self.schedule_amounts,
+                self.processor_amounts,
                 self.settings,
             ),
         )
@@ -200,7 +241,7 @@ class Layers:
     def target_attainment_instalment(self) -> DataFrame:
         return self._get(
             "target_attainment_instalment",
-            lambda: gold.target_attainment_instalment(self.fact_targets, self.fact_instalment_sales),
+            lambda: gold.target_attainment_instalment(self.fact_targets, self.instalment_terms),
         )
 
     @property

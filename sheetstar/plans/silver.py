@@ -82,10 +82,10 @@ def dim_calendar(spark: SparkSession, settings: Settings = DEFAULT) -> DataFrame
     )
 
 
-def fact_expenses(bronze_expenses: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Every expense cell of both units with category, parsed amount and the
-    month key of its column label; blank amounts and unknown months stay."""
-    rows = bronze_expenses.select(
+def expense_lines(bronze_expenses: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Expense cells with unit, category, item, amount and month key, before
+    ids are given (marts that sum amounts need no ids)."""
+    return bronze_expenses.select(
         "arquivo",
         "linha",
         "coluna",
@@ -95,12 +95,25 @@ def fact_expenses(bronze_expenses: DataFrame, settings: Settings = DEFAULT) -> D
         parse_money("valor").alias("valor"),
         date_key(month_from_label("mes", settings.expense_year)).alias("id_data"),
     )
+
+
+def fact_expenses(bronze_expenses: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Every expense cell of both units with category, parsed amount and the
+    month key of its column label; blank amounts and unknown months stay."""
+    rows = expense_lines(bronze_expenses, settings)
     order = ["nome_despesa", "origem", "id_data", "valor", "arquivo", "linha", "coluna"]
     return dense_ids(rows, order, "id_despesa", start=0, id_type="int").select(
         "id_despesa", "origem", "categoria", "nome_despesa", "valor", "id_data"
     )
 
 
+def processor_amounts(bronze_processor_revenue: DataFrame) -> DataFrame:
+    """Processor billing amounts by month key, before ids are given."""
+    return bronze_processor_revenue.select(
+        month_key(date_key("data")).alias("id_data"), parse_money("valor").alias("valor_faturado")
+    )
+
+
 def fact_processor_revenue(bronze_processor_revenue: DataFrame) -> DataFrame:
     """Processor billing with parsed amounts; ids follow the original date,
     and the key is then floored to the month (rows are not summed here)."""
@@ -111,6 +124,13 @@ def fact_processor_revenue(bronze_processor_revenue: DataFrame) -> DataFrame:
     return numbered.select("id_faturamento", month_key(date_key("data")).alias("id_data"), "valor_faturado")
 
 
+def cash_amounts(bronze_cash_sales: DataFrame) -> DataFrame:
+    """Cash sales by date key and amount, before ids are given."""
+    return bronze_cash_sales.select(
+        date_key("data").alias("id_data"), parse_money("valor_receita").alias("valor_venda")
+    )
+
+
 def fact_cash_sales(bronze_cash_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per cash sale with the customer's id, date key and amount."""
     rows = lookup(bronze_cash_sales, customers, "nome", "nome_cliente", ["id_cliente"])
@@ -127,19 +147,18 @@ def fact_cash_sales(bronze_cash_sales: DataFrame, customers: DataFrame) -> DataF
     return numbered.select("id_venda_alucar", "id_cliente", "id_data", "valor_venda")
 
 
-def fact_instalment_sales(bronze_instalment_sales: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row per instalment sale: customer and seller ids, product, terms,
-    contract total and the first and last due date keys."""
-    rows = lookup(bronze_instalment_sales, customers, "nome", "nome_cliente", ["id_cliente"])
-    rows = lookup(rows, sellers, "vendedor", "nome_vendedor", ["id_vendedor"])
+def instalment_terms(bronze_instalment_sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Instalment sales with seller id, product, terms, contract total and
+    first and last due keys, before customer ids and sale ids are given
+    (the marts that sum sales need neither)."""
+    rows = lookup(bronze_instalment_sales, sellers, "vendedor", "nome_vendedor", ["id_vendedor"])
     n = F.col("quantidade_de_vezes")
     first = F.col("data_do_pagamento")
     last = F.when(first.isNotNull() & n.isNotNull(), F.add_months(first, (n - 1).try_cast("int")))
-    rows = rows.select(
+    return rows.select(
         "arquivo",
         "linha",
         "nome",
-        "id_cliente",
         "tipo_produto",
         "id_vendedor",
         n.alias("num_parcelas"),
@@ -148,6 +167,12 @@ def fact_instalment_sales(bronze_instalment_sales: DataFrame, customers: DataFra
         date_key(first).alias("data_primeira_parcela"),
         date_key(last).alias("data_ultima_parcela"),
     )
+
+
+def fact_instalment_sales(bronze_instalment_sales: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """One row per instalment sale: customer and seller ids, product, terms,
+    contract total and the first and last due date keys."""
+    rows = lookup(instalment_terms(bronze_instalment_sales, sellers), customers, "nome", "nome_cliente", ["id_cliente"])
     numbered = dense_ids(rows, ["nome", "arquivo", "linha"], "id_venda_consigcar", start=1)
     return numbered.select(
         "id_venda_consigcar",
@@ -197,6 +222,13 @@ def payment_schedule(instalment_fact: DataFrame, keep: tuple[str, ...] = ()) ->
     )
 
 
+def schedule_amounts(instalment_terms: DataFrame) -> DataFrame:
+    """Instalment amounts by due key, without sale ids."""
+    dated = instalment_terms.filter(F.col("data_primeira_parcela").isNotNull())
+    expanded = expand_instalments(dated, key_to_date("data_primeira_parcela"), F.col("num_parcelas"), ["valor_parcela"])
+    return expanded.select(F.col("valor_parcela").alias("valor"), date_key("vencimento").alias("id_data"))
+
+
 def fact_targets(bronze_targets: DataFrame) -> DataFrame:
     """Two rows per target line, one per unit, with the cumulative targets and
     their monthly steps (first month of a year keeps its value)."""

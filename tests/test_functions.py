@@ -79,6 +79,7 @@ def test_month_end(spark):
 
 
 def test_phones(spark):
+    # made-up phone numbers for the test
     got = one_col(spark, ["+55 (11) 98765-4321", "(11) 98765-4321", "11987654321", "sem", None], normalize_phone)
     assert got == ["11987654321"] * 3 + [None, None]
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetstar.functions.dates import date_key, month_key
+from sheetstar.functions.dates import month_key
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, col: str = "data") -> DataFrame:
@@ -36,7 +36,3 @@ def expand_instalments(df: DataFrame, first_date: Column, count: Column, keep: l
     the first date (31 Jan, 28 Feb, 31 Mar)."""
     exploded = df.select(*keep, first_date.alias("__first"), F.explode(instalment_offsets(count)).alias("parcela"))
     return exploded.withColumn("vencimento", F.add_months("__first", F.col("parcela").cast("int"))).drop("__first")
-
-
-def due_key(df: DataFrame) -> Column:
-    return date_key(df["vencimento"])

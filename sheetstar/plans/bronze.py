@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheetstar.functions.dates import parse_date_text
 from sheetstar.functions.money import money_from_number, parse_money
 from sheetstar.functions.text import parse_int
-from sheetstar.operators.sheets import FILE, LINE, fill_monthly_dates, split_blocks, unpivot_cells
+from sheetstar.operators.sheets import FILE, LINE, fill_monthly_dates, split_blocks
 
 FORECAST_NAME = "Estimativa"
 PROCESSOR_MARK = "Pagseguro"

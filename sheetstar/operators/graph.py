@@ -8,40 +8,42 @@ from pyspark.sql import functions as F
 from sheetstar.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` and is
-    read as undirected. Each round takes the smallest label among a node's
-    neighbours and then jumps to the label of that label (pointer jumping),
-    so chains shrink geometrically instead of one hop per round. Labels only
-    decrease and always name a node of the same component, so the fixpoint
-    is the component minimum. Each round is checkpointed to the shared
-    checkpoint folder, which cuts the lineage and survives lost executors.
+    read as undirected. Labels are parent pointers. In each round a node hears
+    the smallest grandparent among its neighbours, takes it, and passes it on
+    to its own parent, so whole trees are hooked together at once; then every
+    node jumps to its grandparent. Long chains therefore close in a number of
+    rounds that grows with the logarithm of their length. The loop ends when
+    no label changes. Each round is checkpointed to the shared checkpoint
+    folder, which cuts the lineage and survives lost executors.
     Returns ``node`` and ``component``.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        seen = links.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("__l")), "dst")
-        lowest = seen.groupBy("src").agg(F.min("__l").alias("__m"))
-        stepped = labels.join(lowest, labels["node"] == lowest["src"], "left").select(
-            "node", F.least("label", F.coalesce("__m", "label")).alias("label")
-        )
-        target = stepped.select(F.col("node").alias("__t"), F.col("label").alias("__tl"))
-        jumped = stepped.join(target, stepped["label"] == target["__t"], "left").select(
-            "node", F.least("label", F.coalesce("__tl", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("__old")), "node")
-            .filter(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    while True:
+        labels = _hook_and_jump(labels, links).checkpoint()
+        if labels.filter("changed").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def _hook_and_jump(labels: DataFrame, links: DataFrame) -> DataFrame:
+    parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+    tree = labels.select("node", "label").join(parents, "label")
+    heard = (
+        links.join(tree.select(F.col("node").alias("dst"), "grand"), "dst")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min("grand").alias("offer"))
+    )
+    heard = tree.join(heard, "node", "left")
+    passed_on = (
+        heard.filter("offer < label").groupBy(F.col("label").alias("node")).agg(F.min("offer").alias("hook"))
+    )
+    lowest = F.least("label", "grand", "offer", "hook")
+    return heard.join(passed_on, "node", "left").select(
+        "node", lowest.alias("label"), (lowest < F.col("label")).alias("changed")
+    )

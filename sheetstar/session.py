@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="sheetstar-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
         return root
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

@@ -55,8 +55,6 @@ def _with(value: Column, body) -> Column:
 
 def _repeated_words(hashes: Column) -> Column:
     """Words that lie in a run of RUN_WORDS words found more than once in the text."""
-    starts = F.sequence(F.lit(1), F.size(hashes) - (RUN_WORDS - 1))
-
     def covered(runs: Column) -> Column:
         def among(sorted_runs: Column) -> Column:
             twice = F.filter(
@@ -80,8 +78,13 @@ def _repeated_words(hashes: Column) -> Column:
             _with(F.sort_array(placed), among)
         )
 
-    runs = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, RUN_WORDS)))
-    return F.when(F.size(hashes) <= RUN_WORDS, 0).otherwise(_with(runs, covered))
+    def paired(runs: Column, apart: int) -> Column:
+        return F.zip_with(runs, F.slice(runs, apart + 1, F.size(runs)), lambda a, b: F.xxhash64(a, b))
+
+    # Runs of two, four and eight words, each from two runs of half the length.
+    runs = _with(paired(hashes, 1), lambda two: _with(paired(two, 2), lambda four: paired(four, 4)))
+    whole = F.slice(runs, 1, F.size(hashes) - (RUN_WORDS - 1))
+    return F.when(F.size(hashes) <= RUN_WORDS, 0).otherwise(_with(whole, covered))
 
 
 def measures(text: Column) -> Column:

@@ -33,18 +33,26 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: differ in 16 symbols on average, with a deviation of 3.5, so 31 leaves out about one pair in 200,000.
 MAX_DISTANCE = 2 * CHUNKS - 1
 
-_FACTORS = np.random.default_rng(5).integers(0, 2**32, SYMBOLS, dtype=np.uint32) | np.uint32(1)
-_BLOCK = 16_384
+#: Signatures go on with shorter symbols that are not indexed. They tell apart pairs that
+#: share a long passage but too little else, before their full texts are fetched.
+SKETCH_SYMBOLS = 256
+#: Texts at SIMILARITY differ in 64 of them on average, with a deviation of 6.9.
+MAX_SKETCH_DISTANCE = 95
+
+_FACTORS = np.random.default_rng(5).integers(0, 2**32, SYMBOLS + SKETCH_SYMBOLS, dtype=np.uint32) | np.uint32(1)
+_BYTES = 2 * SYMBOLS + SKETCH_SYMBOLS
+_BLOCK = 2_048
 _BUCKET_BLOCK = 256
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """SYMBOLS 16-bit symbols, each cut from the minimum of one permutation of the shingles."""
+def signature(found: np.ndarray) -> bytes:
+    """SYMBOLS 16-bit symbols, then SKETCH_SYMBOLS 8-bit ones, each cut from the minimum of one permutation."""
     base = (found >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(SYMBOLS, 2**32 - 1, dtype=np.uint32)
+    lowest = np.full(len(_FACTORS), 2**32 - 1, dtype=np.uint32)
     for at in range(0, len(base), _BLOCK):
         np.minimum(lowest, (_FACTORS[:, None] * base[None, at : at + _BLOCK]).min(axis=1), out=lowest)
-    return ((lowest * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16)
+    symbols = (lowest * np.uint32(0x9E3779B1)) >> np.uint32(16)
+    return symbols[:SYMBOLS].astype("<u2").tobytes() + symbols[SYMBOLS:].astype(np.uint8).tobytes()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +63,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = np.unique(shingles(hashes.of(text.as_py())))
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-            signatures.append(signature(found).tobytes() if len(found) else None)
+            signatures.append(signature(found) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
             ["doc_id", "n_shingles", "digest", "signature"],
@@ -84,25 +92,40 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _symbols(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(-1, SYMBOLS)
+    return _parts(signatures)[0]
+
+
+def _parts(signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The indexed symbols and the sketch of each signature, one row each."""
+    rows = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint8).reshape(-1, _BYTES)
+    return np.ascontiguousarray(rows[:, : 2 * SYMBOLS]).view("<u2"), rows[:, 2 * SYMBOLS :]
 
 
 def _within_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        apart = (_symbols(batch.column(2)) != _symbols(batch.column(3))).sum(axis=1)
-        yield batch.select([0, 1]).filter(pa.array(apart <= MAX_DISTANCE))
+        apart = (_parts(batch.column(2))[1] != _parts(batch.column(3))[1]).sum(axis=1)
+        yield batch.select([0, 1]).filter(pa.array(apart <= MAX_SKETCH_DISTANCE))
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within the signature distance between two blocks of one bucket, members of one component left out."""
+    """Close pairs between two blocks of one bucket, without members of one component.
+
+    A pair meets in many buckets; only the first of them reports it.
+    """
     for batch in batches:
         found = []
-        for left, right in zip(batch.column(0), batch.column(1), strict=True):
+        for key, left, right in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
             a, b = left.values, right.values
             (x, y), (m, n) = ((v.field(k).to_numpy() for v in (a, b)) for k in ("component", "n"))
             open_pairs = (x[:, None] != y) & (np.minimum(m[:, None], n) >= SIMILARITY * np.maximum(m[:, None], n))
             i, j = np.nonzero(open_pairs)
-            near = (_symbols(a.field("signature"))[i] != _symbols(b.field("signature"))[j]).sum(axis=1) <= MAX_DISTANCE
+            (indexed, sketch), (others, other_sketch) = _parts(a.field("signature")), _parts(b.field("signature"))
+            differ = (indexed[i] != others[j]).reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+            chunk = (differ.sum(axis=2) <= 1).argmax(axis=1)
+            left_out = differ[np.arange(len(i)), chunk].argmax(axis=1)
+            first = np.flatnonzero(chunk * CHUNK_SYMBOLS + left_out == key % (1 << 16))
+            i, j = i[first], j[first]
+            near = (sketch[i] != other_sketch[j]).sum(axis=1) <= MAX_SKETCH_DISTANCE
             ends = np.stack([a.field("node").to_numpy()[i[near]], b.field("node").to_numpy()[j[near]]])
             found.append(np.unique(np.sort(ends, axis=0), axis=1))
         if found:
@@ -180,7 +203,8 @@ def _remaining(buckets: DataFrame, nodes: DataFrame, components: DataFrame) -> D
         & (F.least("a.lo", "b.lo") < F.greatest("a.hi", "b.hi"))
         & (F.col("a.most") >= SIMILARITY * F.col("b.least")),
     )
-    return pairs.select("a.members", F.col("b.members").alias("others")).mapInArrow(_across, "a long, b long").distinct()
+    pairs = pairs.select("a.key", "a.members", F.col("b.members").alias("others"))
+    return pairs.mapInArrow(_across, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

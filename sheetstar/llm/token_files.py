@@ -60,38 +60,42 @@ def write_token_files(documents: DataFrame, tokenizers: str | None = None) -> Da
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for address in batch.column(0).to_pylist():
-            with open_file(address) as file:
-                tokens = file.size() // _ID.itemsize
-            starts = np.arange(0, tokens, BLOCK_TOKENS)
-            yield pa.RecordBatch.from_arrays([pa.array([address] * len(starts)), pa.array(starts)], ["file", "start"])
+def _blocks(block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for address in batch.column(0).to_pylist():
+                with open_file(address) as file:
+                    tokens = file.size() // _ID.itemsize
+                starts = np.arange(0, tokens, block_tokens)
+                yield pa.RecordBatch.from_arrays([pa.array([address] * len(starts)), pa.array(starts)], ["file", "start"])
+
+    return blocks
 
 
-def _separators(end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _separators(end_id: int, block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 with open_file(address) as file:
                     file.seek(start * _ID.itemsize)
-                    ids = np.frombuffer(file.read(BLOCK_TOKENS * _ID.itemsize), dtype=_ID)
+                    ids = np.frombuffer(file.read(block_tokens * _ID.itemsize), dtype=_ID)
                 ends = pa.array([start + np.flatnonzero(ids == end_id)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array([address]), pa.array([start]), ends], ["file", "start", "ends"])
 
     return scan
 
 
-def scan_token_files(files: DataFrame, end_id: int = END_ID) -> DataFrame:
+def scan_token_files(files: DataFrame, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Count the tokens of every document in the flat files that column ``file`` names.
 
     Returns ``file``, ``number`` (from 0, in the file's order), ``start`` (ids
     before the document) and ``n_tokens`` (with the end id). Ids after the last
     end id belong to no finished document and are not reported.
     """
-    blocks = files.select("file").distinct().mapInArrow(_blocks, "file string, start long")
+    blocks = files.select("file").distinct().mapInArrow(_blocks(block_tokens), "file string, start long")
     blocks = blocks.repartition("file", "start")
-    found = written(blocks.mapInArrow(_separators(end_id), "file string, start long, ends array<bigint>"), "separators")
+    found = blocks.mapInArrow(_separators(end_id, block_tokens), "file string, start long, ends array<bigint>")
+    found = written(found, "separators")
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select("file", "start", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
         "file",

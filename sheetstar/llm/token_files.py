@@ -20,6 +20,7 @@ from sheetstar.llm.tokens import TextEncoder, default_tokenizers
 
 END_ID = 50256
 BLOCK_TOKENS = 1 << 20
+BLOCKS_PER_TASK = 8
 _ID = np.dtype("<u4")
 
 
@@ -93,7 +94,8 @@ def scan_token_files(files: DataFrame, end_id: int = END_ID, block_tokens: int =
     end id belong to no finished document and are not reported.
     """
     blocks = files.select("file").distinct().mapInArrow(_blocks(block_tokens), "file string, start long")
-    blocks = blocks.repartition("file", "start")
+    # The rows are small but each stands for a whole block, so the number of tasks follows the blocks.
+    blocks = blocks.repartition(1 + blocks.count() // BLOCKS_PER_TASK, "file", "start")
     found = blocks.mapInArrow(_separators(end_id, block_tokens), "file string, start long, ends array<bigint>")
     found = written(found, "separators")
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

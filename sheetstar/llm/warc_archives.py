@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sheetstar.llm.storage import create_file, new_folder, open_file, written
 
 FRAME_BYTES = 1 << 20
+FRAMES_PER_TASK = 32
 #: Pages carry no fetch time; WARC asks for one.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -225,4 +226,7 @@ def read_archives(index: DataFrame, with_payload: bool = True) -> DataFrame:
     if not asked for). Payloads are checked against their digests.
     """
     frames = index.groupBy("archive", "frame").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    # The rows are small but each stands for a whole frame, so the number of tasks follows the frames.
+    tasks = 1 + index.select("archive", "frame").distinct().count() // FRAMES_PER_TASK
+    frames = frames.repartition(tasks, "archive", "frame").sortWithinPartitions("archive", "frame")
     return frames.mapInArrow(_read(with_payload), _RECORDS)

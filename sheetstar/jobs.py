@@ -9,7 +9,6 @@ unless ``spark.sheetstar.lake.dir`` names another one).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from sheetstar.plans import quality, refresh, reports
 from sheetstar.plans.layers import Layers
@@ -70,31 +69,18 @@ def bronze_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.run_bronze(spark, source_dir, lake_root(spark, source_dir))
 
 
-def _stored(spark: SparkSession, source_dir: str, layer: str, table: str) -> bool:
-    try:
-        Lake(spark, lake_root(spark, source_dir)).read(layer, table).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def silver_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overwrite the thirteen silver tables from the stored bronze tables
-    (bronze is built first when it is not stored yet); (tabela, linhas)."""
-    from sheetstar.plans.bronze import BUDGET_TABLE
-
-    if not _stored(spark, source_dir, refresh.BRONZE, BUDGET_TABLE):
-        refresh.run_bronze(spark, source_dir, lake_root(spark, source_dir))
-    return refresh.run_silver(spark, source_dir, lake_root(spark, source_dir), DEFAULT)
+    """Overwrite the bronze tables from the landed rows, then the thirteen
+    silver tables from them; (tabela, linhas) of the silver tables."""
+    lake_dir = lake_root(spark, source_dir)
+    refresh.run_bronze(spark, source_dir, lake_dir)
+    return refresh.run_silver(spark, source_dir, lake_dir, DEFAULT)
 
 
 def gold_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overwrite the fourteen gold marts from the stored silver tables
-    (earlier layers are built first when they are not stored yet)."""
-    from sheetstar.plans.silver import PROCESSOR_FORECAST_TABLE
-
-    if not _stored(spark, source_dir, refresh.SILVER, PROCESSOR_FORECAST_TABLE):
-        silver_layer_refresh(spark, source_dir)
+    """Overwrite all earlier layers from the landed rows, then the fourteen
+    gold marts from them; (tabela, linhas) of the marts."""
+    silver_layer_refresh(spark, source_dir)
     return refresh.run_gold(spark, source_dir, lake_root(spark, source_dir), DEFAULT)
 
 
@@ -298,12 +284,12 @@ def late_file_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct instalment customers per month."""
-    return reports.approx_distinct_customers_monthly(_layers(spark, source_dir).bronze_instalment_sales)
+    return reports.approx_distinct_customers_monthly(_layers(spark, source_dir).sales_mentions)
 
 
 def approx_instalment_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated instalment amount percentiles per product type."""
-    return reports.approx_instalment_value_quantiles(_layers(spark, source_dir).bronze_instalment_sales)
+    return reports.approx_instalment_value_quantiles(_layers(spark, source_dir).sales_rows)
 
 
 # quality
@@ -348,7 +334,7 @@ def duplicate_sale_rows_report(spark: SparkSession, source_dir: str) -> DataFram
 
 def customer_phone_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer names with more than one distinct phone."""
-    return quality.customer_phone_conflicts(_layers(spark, source_dir).bronze_instalment_sales)
+    return quality.customer_phone_conflicts(_layers(spark, source_dir).sales_mentions)
 
 
 def unparseable_values_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,13 +344,13 @@ def unparseable_values_quarantine(spark: SparkSession, source_dir: str) -> DataF
 
 def seller_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller names that differ only by case or spacing."""
-    return quality.seller_name_variants(_layers(spark, source_dir).bronze_instalment_sales)
+    return quality.seller_name_variants(_layers(spark, source_dir).sales_rows)
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer name keys grouped into components through shared phones."""
     L = _layers(spark, source_dir)
-    return quality.customer_identity_resolution(L.bronze_instalment_sales, L.bronze_cash_sales)
+    return quality.customer_identity_resolution(L.sales_mentions, L.bronze_cash_sales)
 
 
 def _star_tables(L: Layers) -> dict[str, DataFrame]:

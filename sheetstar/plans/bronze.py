@@ -162,10 +162,14 @@ def unique_rows(instalment_rows: DataFrame) -> DataFrame:
 
 
 def instalment_sales(instalment_rows: DataFrame) -> DataFrame:
-    """Instalment sales workbook rows, each (file, row) once, with the payment
-    date and instalment amount typed. A date cell wins over date text; a
-    numeric amount (rounded to cents) wins over amount text."""
-    rows = unique_rows(instalment_rows)
+    """Instalment sales workbook rows, each (file, row) once, typed."""
+    return typed_sales(unique_rows(instalment_rows))
+
+
+def typed_sales(rows: DataFrame) -> DataFrame:
+    """Sales rows with the payment date and instalment amount typed. A date cell
+    wins over date text; a numeric amount (rounded to cents) wins over amount
+    text. The comment is carried along only if ``rows`` has it."""
     amount = F.when(F.col("valor_parcela_num").isNotNull(), money_from_number("valor_parcela_num")).otherwise(
         parse_money("valor_parcela_texto")
     )
@@ -179,7 +183,7 @@ def instalment_sales(instalment_rows: DataFrame) -> DataFrame:
         F.col("quantidade_de_vezes").cast("bigint").alias("quantidade_de_vezes"),
         amount.alias("valor_parcela"),
         "vendedor",
-        F.col("comentarios").cast("string").alias("comentarios"),
+        *[F.col(c).cast("string").alias(c) for c in rows.columns if c == "comentarios"],
     )
 
 

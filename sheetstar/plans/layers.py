@@ -68,6 +68,26 @@ class Layers:
     def bronze_instalment_sales(self) -> DataFrame:
         return self._get("bronze_instalment_sales", lambda: bronze.instalment_sales(self.sources.instalment_rows))
 
+    @property
+    def sales_rows(self) -> DataFrame:
+        """The bronze instalment sales without their comments, which may run to
+        several KB a row and would go through every shuffle."""
+        return self._stored_or(
+            "bronze_instalment_sales",
+            "sales_rows",
+            lambda: bronze.instalment_sales(self.sources.instalment_rows.drop("comentarios")),
+        )
+
+    @property
+    def sales_mentions(self) -> DataFrame:
+        """``sales_rows`` with the rows of workbooks that landed twice still
+        repeated, for results that a repeated row cannot change."""
+        return self._stored_or(
+            "bronze_instalment_sales",
+            "sales_mentions",
+            lambda: bronze.typed_sales(self.sources.instalment_rows.drop("comentarios")),
+        )
+
     @property
     def bronze_budget(self) -> DataFrame:
         return self._get("bronze_budget", lambda: bronze.budget(self.sources.budget_rows))
@@ -76,12 +96,12 @@ class Layers:
     @property
     def dim_customer(self) -> DataFrame:
         return self._get(
-            "dim_customer", lambda: silver.dim_customer(self.bronze_instalment_sales, self.bronze_cash_sales)
+            "dim_customer", lambda: silver.dim_customer(self.sales_mentions, self.bronze_cash_sales)
         )
 
     @property
     def dim_seller(self) -> DataFrame:
-        return self._get("dim_seller", lambda: silver.dim_seller(self.bronze_instalment_sales))
+        return self._get("dim_seller", lambda: silver.dim_seller(self.sales_mentions))
 
     @property
     def dim_calendar(self) -> DataFrame:
@@ -105,7 +125,7 @@ class Layers:
     def fact_instalment_sales(self) -> DataFrame:
         return self._get(
             "fact_instalment_sales",
-            lambda: silver.fact_instalment_sales(self.bronze_instalment_sales, self.dim_customer, self.dim_seller),
+            lambda: silver.fact_instalment_sales(self.sales_rows, self.dim_customer, self.dim_seller),
         )
 
     @property
@@ -164,7 +184,7 @@ class Layers:
         return self._stored_or(
             "fact_instalment_sales",
             "instalment_terms",
-            lambda: silver.instalment_terms(self.bronze_instalment_sales, self.dim_seller),
+            lambda: silver.instalment_terms(self.sales_rows, self.dim_seller),
         )
 
     @property

@@ -41,7 +41,7 @@ def _counts(lake: Lake, layer: str, tables: list[str]) -> DataFrame:
 def refresh_bronze(layers: Layers, lake: Lake, loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
     """Write the nine bronze tables (with one load time per run and Parquet
     copies of the sheet tables) and return them as stored."""
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
     expenses = layers.bronze_expenses
     plan = [
         (bronze.CASH_SALES_TABLE, layers.bronze_cash_sales, True),

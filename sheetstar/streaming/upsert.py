@@ -75,21 +75,27 @@ def upsert_landed_workbooks(
         .filter(F.col("__r") == 1)
         .drop("__r")
     )
-    marker = pending.agg(F.max(F.struct("recebido_em", "id_carga")).alias("__m")).select("__m.*").collect()[0]
+    # As text, since a timestamp would pass through the driver's own time zone.
+    last = pending.agg(F.max(F.struct("recebido_em", "id_carga")).alias("__m"))
+    marker = last.select(F.col("__m.recebido_em").cast("string").alias("recebido_em"), "__m.id_carga").first()
     if marker["recebido_em"] is not None:
         rows = instalment_sales(workbook_rows.join(latest.select("arquivo"), "arquivo", "left_semi"))
-        merged = rows.join(latest, "arquivo").select(*_COLUMNS)
+        # A file without rows leaves one row without a line number, which replaces its earlier rows.
+        merged = latest.join(rows, "arquivo", "left").select(*_COLUMNS)
         (
-            merged.write.mode("overwrite")
+            merged.repartition("arquivo")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("arquivo")
             .parquet(target_dir)
         )
-        spark.createDataFrame([(marker["recebido_em"], marker["id_carga"])], "recebido_em timestamp, id_carga bigint").write.mode(
-            "overwrite"
-        ).parquet(_progress_path(target_dir))
+        progress = spark.range(1).select(
+            F.lit(marker["recebido_em"]).cast(landing_log.schema["recebido_em"].dataType).alias("recebido_em"),
+            F.lit(marker["id_carga"]).cast("bigint").alias("id_carga"),
+        )
+        progress.write.mode("overwrite").parquet(_progress_path(target_dir))
     stored = _read_or_none(spark, target_dir)
     if stored is None:
         empty = instalment_sales(workbook_rows.limit(0)).join(latest.limit(0), "arquivo")
         return empty.select(*_COLUMNS)
-    return stored.withColumn("arquivo", F.col("arquivo").cast("string")).select(*_COLUMNS)
+    return stored.filter("linha IS NOT NULL").withColumn("arquivo", F.col("arquivo").cast("string")).select(*_COLUMNS)

@@ -10,6 +10,7 @@ from compare import data_dir
 from sheetstar import jobs
 from sheetstar.operators.graph import connected_components
 from sheetstar.plans import refresh
+from sheetstar.plans import silver
 from sheetstar.plans.layers import Layers
 from sheetstar.sources.sinks import Lake
 from sheetstar.streaming.upsert import upsert_landed_workbooks
@@ -148,3 +149,49 @@ def test_sheet_checks_cover_every_file(spark, job):
     for t in ("revenue_sheet_cells", "expense_sheet_cells", "target_sheet_cells"):
         files |= {r.arquivo for r in spark.read.parquet(f"{source}/{t}.parquet").select("arquivo").distinct().collect()}
     assert {r.arquivo for r in job(spark, source).select("arquivo").distinct().collect()} == files
+
+
+def test_long_chains_close_in_few_rounds(spark, monkeypatch):
+    from sheetstar.operators import graph
+
+    rounds = []
+    step = graph._hook_and_jump
+    monkeypatch.setattr(graph, "_hook_and_jump", lambda *a: rounds.append(1) or step(*a))
+    chain = [*range(1, 300), 0]
+    nodes = spark.createDataFrame([(n,) for n in chain], "node long")
+    edges = spark.createDataFrame(list(zip(chain, chain[1:], strict=False)), "src long, dst long")
+    assert connected_components(nodes, edges).filter("component <> 0").isEmpty()
+    assert len(rounds) < 20
+
+
+def test_upsert_clears_a_file_that_lands_again_empty(spark):
+    source = data_dir("sf0.001")
+    log = spark.read.parquet(f"{source}/landing_log.parquet")
+    rows = spark.read.parquet(f"{source}/instalment_sales_rows.parquet")
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    first = upsert_landed_workbooks(spark, log, rows, target)
+    file = first.first().arquivo
+    again = log.filter(F.col("arquivo") == file).limit(1).withColumn("id_carga", F.lit(10**9).cast("bigint"))
+    later = F.lit("2030-01-01 00:00:00").cast(log.schema["recebido_em"].dataType)
+    again = again.withColumn("recebido_em", later)
+    second = upsert_landed_workbooks(spark, log.unionByName(again), rows.filter(F.col("arquivo") != file), target)
+    assert second.filter(F.col("arquivo") == file).isEmpty() and not second.isEmpty()
+
+
+def test_marts_do_not_read_comments(spark):
+    plan = jobs.monthly_pnl_instalment(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "valor_parcela_num" in plan and "comentarios" not in plan
+
+
+def test_silver_refresh_follows_the_landed_rows(spark):
+    source = tempfile.mkdtemp(prefix="landed-")
+    for table in ("revenue_sheet_cells", "expense_sheet_cells", "target_sheet_cells", "budget_rows", "landing_log"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.parquet(f"{source}/{table}.parquet")
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/instalment_sales_rows.parquet")
+    counts = []
+    for landed in (rows, rows.filter("linha < 10")):
+        landed.write.mode("overwrite").parquet(f"{source}/instalment_sales_rows.parquet")
+        written = {r.tabela: r.linhas for r in jobs.silver_layer_refresh(spark, source).collect()}
+        counts.append(written[silver.INSTALMENT_SALES_TABLE])
+        assert counts[-1] == landed.distinct().count()
+    assert counts[1] < counts[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetstar.session import checkpoint_root
+from sheetstar.sources.scratch import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -17,16 +17,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     to its own parent, so whole trees are hooked together at once; then every
     node jumps to its grandparent. Long chains therefore close in a number of
     rounds that grows with the logarithm of their length. The loop ends when
-    no label changes. Each round is checkpointed to the shared checkpoint
-    folder, which cuts the lineage and survives lost executors.
+    no label changes. Each round is written to the shared folder, which cuts
+    the lineage, survives lost executors and shows small tables as small.
     Returns ``node`` and ``component``.
     """
-    checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    links = written(both.filter(F.col("src") != F.col("dst")).distinct(), "links")
+    labels = written(nodes.select("node", F.col("node").alias("label")).distinct(), "labels")
     while True:
-        labels = _hook_and_jump(labels, links).checkpoint()
+        labels = written(_hook_and_jump(labels, links), "labels")
         if labels.filter("changed").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sheetstar.llm.storage import written
 from sheetstar.llm.words import WordHashes, shingles
 from sheetstar.operators.graph import connected_components
 from sheetstar.session import checkpoint_root
+from sheetstar.sources.scratch import written
 
 SIMILARITY = 0.75
 CHUNKS = 16
@@ -150,6 +150,10 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("src", "dst")).alias("node"))
+
+
 def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets overlap enough, as ``src`` and ``dst``."""
     pairs = written(pairs, "candidate-pairs")
@@ -185,7 +189,7 @@ def _remaining(buckets: DataFrame, nodes: DataFrame, components: DataFrame) -> D
     cut into blocks by set size; only blocks that hold different components
     and sets of similar size are compared, inside the task, without a row per pair.
     """
-    placed = buckets.join(components, "node")
+    placed = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     placed = placed.join(several.filter("lo < hi").select("key"), "key").join(nodes.select("node", "signature"), "node")
     blocks = placed.groupBy("key", "block").agg(
@@ -249,15 +253,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     same_id = described.filter("doc_id IS NOT NULL").join(classes, "digest").select(
         F.col("doc_id").alias("src"), F.col("node").alias("dst")
     )
-    ids = described.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("node"))
-    links = _confirmed(documents, _neighbours(buckets, nodes)).checkpoint()
-    components = connected_components(nodes.select("node"), links)
+    links = written(_confirmed(documents, _neighbours(buckets, nodes)), "links")
+    components = connected_components(_ends(links), links)
     links = links.unionByName(_confirmed(documents, _remaining(buckets, nodes, components)))
-    components = connected_components(ids, links.unionByName(same_id))
+    links = written(links.unionByName(same_id.filter("src <> dst").distinct()), "links")
+    components = connected_components(_ends(links), links)
     return described.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.col("component").alias("component_id"),
+        F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"),
     )
 

@@ -1,4 +1,4 @@
-"""Intermediate tables and binary files in the cluster's shared folder."""
+"""Binary files in the cluster's shared folder."""
 
 from __future__ import annotations
 
@@ -6,23 +6,11 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from sheetstar.session import checkpoint_root
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
-    """Write ``table`` as Parquet under the shared folder and read it back.
-
-    This cuts the lineage, survives lost executors, and lets the planner see
-    the real size of the table when it chooses a join.
-    """
-    spark = table.sparkSession
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def new_folder(spark: SparkSession, name: str) -> str:
     """Make a new folder for binary files under the shared folder and return its address."""
     address = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

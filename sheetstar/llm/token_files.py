@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sheetstar.llm.storage import create_file, new_folder, open_file, written
+from sheetstar.llm.storage import create_file, new_folder, open_file
 from sheetstar.llm.tokens import TextEncoder, default_tokenizers
+from sheetstar.sources.scratch import written
 
 END_ID = 50256
 BLOCK_TOKENS = 1 << 20

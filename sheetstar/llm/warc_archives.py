@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetstar.llm.storage import create_file, new_folder, open_file, written
+from sheetstar.llm.storage import create_file, new_folder, open_file
+from sheetstar.sources.scratch import written
 
 FRAME_BYTES = 1 << 20
 FRAMES_PER_TASK = 32

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetstar.session import checkpoint_root
+from sheetstar.sources.scratch import written
 
 DAMPING = 0.8
 #: What is still on its way after so many steps is under a hundredth of a seed.
 STEPS = 21
-STEPS_PER_CHECKPOINT = 7
+STEPS_PER_TABLE = 7
 BLOCK_AT = 0.3
 
 _LINK = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -97,20 +97,20 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     scores = seeds.select(
         "host",
         F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "distrusted")).alias("kind", "seed"),
-    ).checkpoint()
+    )
     ways = walks.groupBy("kind", "host").agg(F.count("*").alias("ways"))
     walks = walks.join(ways, ["kind", "host"]).unionByName(
         scores.join(ways, ["kind", "host"], "left_anti").select("kind", "host", F.col("host").alias("to"), F.lit(1).alias("ways"))
     )
-    walks = walks.checkpoint()
+    walks = written(walks, "walks")
     scores = scores.withColumn("score", F.col("seed"))
     for step in range(1, STEPS + 1):
         passed = walks.join(scores, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
         passed = passed.agg(F.sum(F.col("score") / F.col("ways")).alias("passed"))
         reached = (1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("passed", F.lit(0.0))
         scores = scores.join(passed, ["kind", "host"], "left").select("kind", "host", "seed", reached.alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = scores.checkpoint()
+        if step % STEPS_PER_TABLE == 0:
+            scores = written(scores, "scores")
     return scores.groupBy("host").agg(
         *[F.max(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "distrust")]
     )
@@ -125,7 +125,6 @@ def judge_pages(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFr
     distrust reaches ``BLOCK_AT`` and exceeds its trust. A page without a host
     has nothing against it and is allowed. Repeated rows are judged alike.
     """
-    checkpoint_root(pages.sparkSession)
     judged = _by_rule(pages.select("page_id", "url", "html"), rules)
     seeds = judged.filter("host <> ''").groupBy("host").agg(
         *[
@@ -133,7 +132,7 @@ def judge_pages(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFr
             for verdict, name in (("allow", "trusted"), ("block", "distrusted"))
         ]
     )
-    seeds = seeds.checkpoint()
+    seeds = written(seeds, "hosts")
     scores = spread(seeds, host_edges(judged.filter("html IS NOT NULL AND host <> ''"), seeds))
     by_host = F.when((F.col("distrust") >= BLOCK_AT) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(

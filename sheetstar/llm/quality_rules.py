@@ -90,8 +90,9 @@ def _repeated_words(hashes: Column) -> Column:
 def measures(text: Column) -> Column:
     """The measures of a text as one struct; a null text has no words and no lines."""
     spaces = " \t\n\x0b\f\r"
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(spaces))
-    lines = F.filter(F.split(trimmed, "\n"), lambda line: F.length(F.btrim(line, F.lit(spaces))) > 0)
+    text = F.coalesce(text, F.lit(""))
+    trimmed = F.btrim(text, F.lit(spaces))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(spaces))) > 0)
 
     def of(words: Column) -> Column:
         return F.struct(

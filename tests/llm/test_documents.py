@@ -156,6 +156,19 @@ def test_recurring_lines_generalise_variable_fields(spark):
     assert cleaned[100].text == copy and cleaned[200].text is None
 
 
+def test_recurring_lines_of_documents_with_several_texts(spark):
+    line = "Subscribe to our weekly letter"
+    rows = [(k, f"{prose(k, 30)}\n{line}") for k in range(12)]
+    rows += [(0, prose(77, 9)), (1, f"{line}\n{prose(78, 30)}"), rows[2]]
+    cleaned = without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, cleaned)) == sorted((i, text.replace(line, "").strip("\n")) for i, text in rows)
+
+
+def test_lines_differ_by_their_outer_spaces(spark):
+    found = judge(spark.createDataFrame([(1, " one\none\ntwo\ntwo ")], "doc_id long, text string"))
+    assert found.first().n_dup_lines == 0
+
+
 def test_license_notices_with_changes_and_places(spark):
     exact = "Licensed under the Apache License, Version 2.0."
     edited = "this WORK is licensed, under the terms of the GNU General Public License version 3"

@@ -89,6 +89,14 @@ def daily_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.run_daily(spark, source_dir, lake_root(spark, source_dir), DEFAULT)
 
 
+def unit_months_by_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers, make their tables available to SQL, and query both
+    units' months of 2025 with it."""
+    daily_full_refresh(spark, source_dir)
+    refresh.register_views(Lake(spark, lake_root(spark, source_dir)))
+    return spark.sql(refresh.UNIT_MONTHS_SQL)
+
+
 # silver
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension over both units with gap-free ids by name."""
@@ -271,6 +279,30 @@ def customer_value_both_units(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.customer_value_both_units(L.dim_customer, L.fact_cash_sales, L.fact_instalment_sales)
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers won per month and how many buy again in later months."""
+    L = _layers(spark, source_dir)
+    return reports.customer_cohort_retention(L.fact_cash_sales, L.fact_instalment_sales)
+
+
+def monthly_sales_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's instalment sales known after every delay."""
+    L = _layers(spark, source_dir)
+    return reports.monthly_sales_completeness(L.sales_rows, L.sources.landing_log)
+
+
+def budget_vs_actual_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The estimated income statement against the actual months."""
+    L = _layers(spark, source_dir)
+    return reports.budget_vs_actual_monthly(
+        L.bronze_budget,
+        L.sources.budget_accounts,
+        L.monthly_pnl_cash,
+        L.monthly_pnl_instalment,
+        reports.expense_category_monthly(L.expense_amounts),
+    )
+
+
 def weekday_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales count and amount per unit and weekday."""
     L = _layers(spark, source_dir)
@@ -299,6 +331,27 @@ def sheet_layout_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sheet_layout_validation(S.revenue_cells, S.expense_cells, S.target_cells)
 
 
+def landing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines received against lines used of every landed file."""
+    L = _layers(spark, source_dir)
+    S = L.sources
+    return quality.landing_reconciliation(
+        S.landing_log,
+        {
+            "receita": S.revenue_cells,
+            "despesas": S.expense_cells,
+            "metas": S.target_cells,
+            "vendas_consig": S.instalment_rows,
+        },
+        {
+            "receita": [L.bronze_cash_forecast, L.bronze_processor_revenue, L.bronze_processor_forecast],
+            "despesas": [L.bronze_expenses],
+            "metas": [L.bronze_targets],
+            "vendas_consig": [L.sales_mentions],
+        },
+    )
+
+
 def clean_sheet_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Table-safe column names of every sheet file."""
     S = Sources(spark, source_dir)

@@ -315,3 +315,40 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def landing_reconciliation(landing_log: DataFrame, landed: dict[str, DataFrame], used: dict[str, list[DataFrame]]) -> DataFrame:
+    """Lines received against lines used of every landed file.
+
+    ``landed`` holds the landed rows by kind of file and ``used`` the bronze
+    tables made from them; all have ``arquivo`` and ``linha``. A file is of the
+    first kind, in the order given, that has lines of it, else of the kind
+    that its first landing names.
+    """
+    lines = None
+    for rank, kind in enumerate(landed):
+        for table, is_used in [(landed[kind], False), *((table, True) for table in used[kind])]:
+            rows = table.select(
+                "arquivo", F.col("linha").cast("long").alias("linha"), F.lit(rank).alias("rank"), F.lit(is_used).alias("used")
+            )
+            lines = rows if lines is None else lines.unionByName(rows)
+    lines = lines.groupBy("arquivo", "rank", "linha").agg(F.max("used").alias("used"))
+    files = lines.groupBy("arquivo", "rank").agg(F.count(F.lit(1)).alias("received"), F.count_if("used").alias("used"))
+    files = files.groupBy("arquivo").agg(F.min(F.struct("rank", "received", "used")).alias("of"))
+    landings = landing_log.groupBy("arquivo").agg(F.count(F.lit(1)).alias("cargas"), F.min_by("tipo", "id_carga").alias("logged"))
+    kinds = F.array(*map(F.lit, landed))
+    both = files.join(landings, "arquivo", "full").select(
+        "arquivo",
+        F.coalesce(F.get(kinds, F.col("of.rank")), F.col("logged")).alias("tipo"),
+        *[
+            F.coalesce(column, F.lit(0)).cast("bigint").alias(name)
+            for column, name in (("cargas", "cargas"), ("of.received", "linhas_recebidas"), ("of.used", "linhas_usadas"))
+        ],
+    )
+    state = (
+        F.when(F.col("cargas") == 0, "sem registro")
+        .when(F.col("linhas_recebidas") == 0, "sem linhas")
+        .when(F.col("linhas_usadas") == 0, "sem uso")
+        .otherwise("ok")
+    )
+    return both.withColumn("situacao", state)

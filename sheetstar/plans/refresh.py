@@ -252,3 +252,29 @@ def written_tables(lake: Lake) -> dict[str, DataFrame]:
     )]
     names += [(GOLD, t) for _, t in GOLD_PLAN]
     return {t: lake.read(layer, t) for layer, t in names}
+
+
+def register_views(lake: Lake) -> None:
+    """Make the 36 layer tables available to SQL in the lake's session, by table name."""
+    for name, table in written_tables(lake).items():
+        table.createOrReplaceTempView(name)
+
+
+#: Result of every month of 2025 in both units, with the number of sales of the month.
+UNIT_MONTHS_SQL = """
+WITH months AS (
+    SELECT 'Alucar' AS unidade, id_data, receita_total, despesas_total, lucro FROM g_fato_financas_mensal_alucar
+    UNION ALL
+    SELECT 'Consigcar', id_data, receita_total, despesas_total, lucro FROM g_fato_financas_mensal_consigcar
+), sales AS (
+    SELECT 'Alucar' AS unidade, id_data DIV 100 AS mes, count(*) AS vendas
+    FROM s_fato_vendas_alucar GROUP BY id_data DIV 100
+    UNION ALL
+    SELECT 'Consigcar', data_primeira_parcela DIV 100, count(*)
+    FROM s_fato_vendas_consigcar GROUP BY data_primeira_parcela DIV 100
+)
+SELECT m.unidade, CAST(m.id_data AS int) AS id_data, m.receita_total, m.despesas_total, m.lucro,
+       coalesce(s.vendas, 0) AS vendas
+FROM months m LEFT JOIN sales s ON s.unidade = m.unidade AND s.mes = m.id_data DIV 100
+WHERE m.id_data BETWEEN 20250101 AND 20251231
+"""

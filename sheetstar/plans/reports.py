@@ -21,6 +21,9 @@ from sheetstar.plans.bronze import CASH_UNIT, FORECAST_NAME, INSTALMENT_UNIT
 from sheetstar.plans.silver import in_calendar
 from sheetstar.settings import DEFAULT, Settings
 
+#: Result line of the budget that stands for a unit's whole revenue.
+REVENUE_LINE = "Receita"
+
 
 def _money_sum(c: str) -> Column:
     return F.sum(c).cast(MONEY_TYPE)
@@ -267,3 +270,82 @@ def approx_instalment_value_quantiles(bronze_instalment_sales: DataFrame, accura
     return agg.select(
         "tipo_produto", "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
     )
+
+
+def _month_number(key: str) -> Column:
+    """Months since year 0 of a yyyyMMdd key, so that two months can be subtracted."""
+    return F.expr(f"cast({key} DIV 10000 * 12 + {key} DIV 100 % 100 AS int)")
+
+
+def customer_cohort_retention(cash_fact: DataFrame, instalment_fact: DataFrame) -> DataFrame:
+    """Customers won in each month and how many of them buy again, in either
+    unit, in every later month, as a count and a share of the cohort."""
+    first = F.min("id_data").over(Window.partitionBy("id_cliente"))
+    months = _customer_months(cash_fact, instalment_fact).withColumn("coorte", first)
+    months = months.withColumn("meses", _month_number("id_data") - _month_number("coorte"))
+    counts = months.groupBy("coorte", "meses").agg(F.count(F.lit(1)).alias("clientes"))
+    won = F.max(F.when(F.col("meses") == 0, F.col("clientes"))).over(Window.partitionBy("coorte"))
+    return counts.withColumn("retencao", ratio(F.col("clientes"), won))
+
+
+def monthly_sales_completeness(bronze_instalment_sales: DataFrame, landing_log: DataFrame) -> DataFrame:
+    """How complete each month's instalment sales are after every delay in months.
+
+    A sale is known from the first landing of its workbook. Sales are reduced
+    to one row per workbook and month before they meet the landing log.
+    """
+    value = (F.col("quantidade_de_vezes") * F.col("valor_parcela")).try_cast(MONEY_TYPE)
+    per_file = (
+        bronze_instalment_sales.filter(F.col("data_do_pagamento").isNotNull())
+        .groupBy("arquivo", month_key(date_key("data_do_pagamento")).cast("int").alias("id_data"))
+        .agg(F.count(F.lit(1)).alias("vendas"), F.sum(value).alias("valor"))
+    )
+    known = landing_log.groupBy("arquivo").agg(date_key(F.min("recebido_em").cast("date")).alias("__known"))
+    delay = _month_number("__known") - _month_number("id_data")
+    by_delay = (
+        per_file.join(known, "arquivo")
+        .groupBy("id_data", delay.alias("atraso_meses"))
+        .agg(F.sum("vendas").alias("vendas"), _money_sum("valor").alias("valor"))
+    )
+    month = Window.partitionBy("id_data")
+    so_far = F.sum("vendas").over(month.orderBy("atraso_meses"))
+    return by_delay.withColumn("participacao", ratio(so_far, F.sum("vendas").over(month)))
+
+
+def budget_vs_actual_monthly(
+    budget: DataFrame, accounts: DataFrame, cash_pnl: DataFrame, instalment_pnl: DataFrame, expenses: DataFrame
+) -> DataFrame:
+    """Budget against actual amounts per unit, result line and month.
+
+    ``accounts`` maps each budget account to its unit and line; accounts
+    without a mapping are summed under null. ``expenses`` are the totals of
+    ``expense_category_monthly``. Actual amounts outside the months of the
+    budget are left out.
+    """
+    month = F.concat(F.regexp_replace("competencia", "[^0-9]", ""), F.lit("01")).try_cast("int")
+    planned = budget.groupBy("conta", month.alias("id_data")).agg(
+        F.sum(F.col("valor_orcado").try_cast(MONEY_TYPE)).alias("orcado")
+    )
+    months = planned.select("id_data").distinct()
+    planned = (
+        planned.join(accounts.select("conta", "unidade", "categoria"), "conta", "left")
+        .groupBy("unidade", "categoria", "id_data")
+        .agg(_money_sum("orcado").alias("orcado"))
+    )
+    actual = expenses.filter(F.col("categoria") != REVENUE_LINE).select(
+        F.col("origem").alias("unidade"), "categoria", "id_data", F.col("total").alias("realizado")
+    )
+    for unit, pnl in ((CASH_UNIT, cash_pnl), (INSTALMENT_UNIT, instalment_pnl)):
+        revenue = pnl.select(
+            F.lit(unit).alias("unidade"), F.lit(REVENUE_LINE).alias("categoria"), "id_data", "receita_total"
+        )
+        actual = actual.unionByName(revenue.withColumnRenamed("receita_total", "realizado"))
+    actual = actual.join(months, "id_data", "left_semi")
+    return planned.join(actual, ["unidade", "categoria", "id_data"], "full").select(
+        "unidade",
+        "categoria",
+        F.col("id_data").cast("int").alias("id_data"),
+        "orcado",
+        F.col("realizado").cast(MONEY_TYPE).alias("realizado"),
+        (F.col("realizado") - F.col("orcado")).cast(MONEY_TYPE).alias("diferenca"),
+    )

@@ -18,6 +18,7 @@ TARGET_CELLS = "target_sheet_cells"
 INSTALMENT_ROWS = "instalment_sales_rows"
 BUDGET_ROWS = "budget_rows"
 LANDING_LOG = "landing_log"
+BUDGET_ACCOUNTS = "budget_accounts"
 
 SOURCE_TABLES = (REVENUE_CELLS, EXPENSE_CELLS, TARGET_CELLS, INSTALMENT_ROWS, BUDGET_ROWS, LANDING_LOG)
 
@@ -67,3 +68,7 @@ class Sources:
     @property
     def landing_log(self) -> DataFrame:
         return self.table(LANDING_LOG)
+
+    @property
+    def budget_accounts(self) -> DataFrame:
+        return self.table(BUDGET_ACCOUNTS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sheetstar.session import checkpoint_root
+from sheetstar.sources.scratch import written
 
 #: A passage of fifty words keeps about half of them when its first and last sentence are cut.
 MIN_WORDS = 25
@@ -64,7 +64,6 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     ranked and are left out, and rows that repeat a ``doc_id`` with its text
     count as one.
     """
-    checkpoint_root(documents.sparkSession)
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     units = texts.mapInArrow(
         _units, "doc_id long, digest long, size int, unit int, start int, end int, words int"
@@ -75,8 +74,9 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         .filter("n > 1")
         .select("digest", "size", F.col("first.doc_id").alias("first_doc_id"), F.col("first.unit").alias("first_unit"))
     )
+    # A written table lets the planner broadcast it if small, and else split the rows of a very common sentence.
     later = (
-        units.join(shared, ["digest", "size"])
+        units.join(written(shared, "shared-sentences"), ["digest", "size"])
         .filter("doc_id > first_doc_id OR unit > first_unit")
         .groupBy("doc_id", "unit")
         .agg(*[F.min(name).alias(name) for name in ("start", "end", "words", "first_doc_id")])

@@ -30,6 +30,17 @@ MONTH_NAMES_PT = (
     "dezembro",
 )
 
+# Portuguese weekday names, Monday to Sunday.
+WEEKDAY_NAMES_PT = (
+    "segunda-feira",
+    "terça-feira",
+    "quarta-feira",
+    "quinta-feira",
+    "sexta-feira",
+    "sábado",
+    "domingo",
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -96,3 +107,15 @@ def in_month_end(d: Column | str, days: int = 10) -> Column:
     """True when the date lies in the last ``days`` calendar days of its month."""
     c = _col(d)
     return c >= F.date_sub(F.last_day(c), days - 1)
+
+
+def month_name(d: Column | str, language: str = "en") -> Column:
+    """Name of the date's month in English (``en``) or Portuguese (``pt``)."""
+    names = {"en": F.date_format(_col(d), "MMMM"), "pt": F.get(F.array(*map(F.lit, MONTH_NAMES_PT)), F.month(_col(d)) - 1)}
+    return names[language]
+
+
+def weekday_name(d: Column | str, language: str = "en") -> Column:
+    """Name of the date's weekday in English (``en``) or Portuguese (``pt``)."""
+    names = {"en": F.date_format(_col(d), "EEEE"), "pt": F.get(F.array(*map(F.lit, WEEKDAY_NAMES_PT)), F.weekday(_col(d)))}
+    return names[language]

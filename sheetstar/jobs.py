@@ -14,6 +14,7 @@ from sheetstar.plans import quality, refresh, reports
 from sheetstar.plans.layers import Layers
 from sheetstar.session import lake_root
 from sheetstar.settings import DEFAULT
+from sheetstar.sources.scratch import written
 from sheetstar.sources.sinks import Lake
 from sheetstar.sources.tables import Sources
 from sheetstar.streaming.upsert import upsert_landed_workbooks
@@ -381,8 +382,8 @@ def expense_item_spelling_issues(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def duplicate_sale_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales typed twice inside a workbook."""
-    return quality.duplicate_sale_rows_report(Sources(spark, source_dir).instalment_rows)
+    """Write the table of sales typed twice inside a workbook and return it."""
+    return refresh.run_quality_table(spark, source_dir, lake_root(spark, source_dir), refresh.DUPLICATE_SALES_TABLE)
 
 
 def customer_phone_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,13 +392,13 @@ def customer_phone_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unparseable_values_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Workbook rows whose date, amount or count cannot be used."""
-    return quality.unparseable_values_quarantine(Sources(spark, source_dir).instalment_rows)
+    """Write the table of workbook rows whose date, amount or count cannot be used and return it."""
+    return refresh.run_quality_table(spark, source_dir, lake_root(spark, source_dir), refresh.UNUSABLE_ROWS_TABLE)
 
 
 def seller_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seller names that differ only by case or spacing."""
-    return quality.seller_name_variants(_layers(spark, source_dir).sales_rows)
+    """Write the table of seller names that differ only by case or spacing and return it."""
+    return refresh.run_quality_table(spark, source_dir, lake_root(spark, source_dir), refresh.SELLER_VARIANTS_TABLE)
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -407,6 +408,9 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def _star_tables(L: Layers) -> dict[str, DataFrame]:
+    """The silver star schema. Tables that others are built from are written first, so each is built once."""
+    for name in ("dim_customer", "dim_seller", "fact_instalment_sales"):
+        L.use(name, written(getattr(L, name), name))
     return {
         "dim_customer": L.dim_customer,
         "dim_seller": L.dim_seller,

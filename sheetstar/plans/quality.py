@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,54 +237,37 @@ def check_keys(
     primary: Sequence[tuple[str, str]] = PRIMARY_KEYS,
     foreign: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS,
 ) -> DataFrame:
-    """One row per key check: null and duplicate primary keys, null and
-    orphan foreign keys. Duplicates are counted per key value after a
-    grouping, orphans with an anti join against the distinct referenced keys."""
-    checks = []
-    for table, col in primary:
-        df = tables[table]
-        nulls = df.agg(F.count_if(F.col(col).isNull()).alias("nulos"))
-        dups = (
-            df.filter(F.col(col).isNotNull())
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .agg(F.count_if(F.col("__n") > 1).alias("duplicados"))
-        )
-        checks.append(
-            nulls.crossJoin(dups).select(
-                F.lit(table).alias("tabela"),
-                F.lit(col).alias("coluna"),
-                F.lit("pk").alias("regra"),
-                F.lit(None).cast("string").alias("referencia"),
-                F.col("nulos").cast("bigint").alias("nulos"),
-                F.col("duplicados").cast("bigint").alias("duplicados"),
-                F.lit(None).cast("bigint").alias("orfaos"),
-            )
+    """One row per key check: null and duplicate primary keys, null and orphan
+    foreign keys. Each key column is read once and reduced to one count per key
+    value, from which all numbers of its check follow."""
+
+    def per_value(table: str, col: str) -> DataFrame:
+        return tables[table].groupBy(F.col(col).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+
+    def check(counts: DataFrame, table: str, col: str, rule: str, ref: str | None, **found: Column) -> DataFrame:
+        nulls = F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0))
+        none = F.lit(None)
+        return counts.agg(
+            nulls.cast("bigint").alias("nulos"),
+            *[found.get(name, none).cast("bigint").alias(name) for name in ("duplicados", "orfaos")],
+        ).select(
+            F.lit(table).alias("tabela"),
+            F.lit(col).alias("coluna"),
+            F.lit(rule).alias("regra"),
+            F.lit(ref).cast("string").alias("referencia"),
+            "nulos",
+            "duplicados",
+            "orfaos",
         )
+
+    repeated = F.count_if(F.col("key").isNotNull() & (F.col("n") > 1))
+    checks = [check(per_value(table, col), table, col, "pk", None, duplicados=repeated) for table, col in primary]
+    missing = F.coalesce(F.sum(F.when(F.col("key").isNotNull() & F.col("known").isNull(), F.col("n"))), F.lit(0))
     for table, col, ref_table, ref_col in foreign:
-        df = tables[table]
-        ref = tables[ref_table].select(F.col(ref_col).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
-        nulls = df.agg(F.count_if(F.col(col).isNull()).alias("nulos"))
-        orphans = (
-            df.filter(F.col(col).isNotNull())
-            .join(ref, F.col(col) == F.col("__k"), "left_anti")
-            .agg(F.count(F.lit(1)).alias("orfaos"))
-        )
-        checks.append(
-            nulls.crossJoin(orphans).select(
-                F.lit(table).alias("tabela"),
-                F.lit(col).alias("coluna"),
-                F.lit("fk").alias("regra"),
-                F.lit(f"{ref_table}.{ref_col}").alias("referencia"),
-                F.col("nulos").cast("bigint").alias("nulos"),
-                F.lit(None).cast("bigint").alias("duplicados"),
-                F.col("orfaos").cast("bigint").alias("orfaos"),
-            )
-        )
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+        known = per_value(ref_table, ref_col).select("key", F.lit(True).alias("known"))
+        counts = per_value(table, col).join(known, "key", "left")
+        checks.append(check(counts, table, col, "fk", f"{ref_table}.{ref_col}", orfaos=missing))
+    return reduce(DataFrame.unionByName, checks)
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,9 @@
-"""The daily refresh: bronze, then silver, then gold, each table overwritten.
+"""The daily refresh: bronze, then silver, then gold, each table written in full.
 
 Each layer is written once and read back, and the next layer starts from the
-stored tables, which cuts the lineage between layers. Every step overwrites
-a fixed path, so a run stopped anywhere and started again from the beginning
-ends with the same tables as an uninterrupted run.
+stored tables, which cuts the lineage between layers. Readers see the tables of
+a run only once all of them are written, so a run stopped anywhere leaves the
+earlier tables in place and can be started again from the beginning.
 """
 
 from __future__ import annotations
@@ -15,13 +15,33 @@ from pyspark.sql import functions as F
 
 from sheetstar.plans import bronze, gold, silver
 from sheetstar.plans.layers import Layers
-from sheetstar.plans.quality import sheet_layout_validation
+from sheetstar.plans.quality import (
+    duplicate_sale_rows_report,
+    seller_name_variants,
+    sheet_layout_validation,
+    unparseable_values_quarantine,
+)
 from sheetstar.settings import DEFAULT, Settings
 from sheetstar.sources.sinks import LOAD_TIME_COL, Lake, stamp_load_time
 from sheetstar.sources.tables import Sources
 
 BRONZE, SILVER, GOLD, QUALITY = "bronze", "silver", "gold", "qualidade"
 LAYOUT_QUARANTINE_TABLE = "q_arquivos_invalidos"
+DUPLICATE_SALES_TABLE = "q_vendas_repetidas"
+SELLER_VARIANTS_TABLE = "q_grafias_vendedores"
+UNUSABLE_ROWS_TABLE = "q_linhas_sem_uso"
+NO_BLOCK_END_TABLE = "q_despesas_sem_total"
+
+#: What each table of the quality layer holds.
+QUALITY_PLAN = {
+    LAYOUT_QUARANTINE_TABLE: lambda L: sheet_layout_validation(
+        L.sources.revenue_cells, L.sources.expense_cells, L.sources.target_cells
+    ).filter(~F.col("valido")),
+    NO_BLOCK_END_TABLE: lambda L: bronze.files_without_block_end(L.sources.expense_cells),
+    DUPLICATE_SALES_TABLE: lambda L: duplicate_sale_rows_report(L.sources.instalment_rows),
+    SELLER_VARIANTS_TABLE: lambda L: seller_name_variants(L.sales_rows),
+    UNUSABLE_ROWS_TABLE: lambda L: unparseable_values_quarantine(L.sources.instalment_rows),
+}
 
 
 def _counts(lake: Lake, layer: str, tables: list[str]) -> DataFrame:
@@ -38,6 +58,20 @@ def _counts(lake: Lake, layer: str, tables: list[str]) -> DataFrame:
     return out
 
 
+def refresh_quality(layers: Layers, lake: Lake) -> None:
+    """Write the five tables of the quality layer."""
+    for table, build in QUALITY_PLAN.items():
+        lake.write(QUALITY, table, build(layers))
+
+
+def run_quality_table(spark: SparkSession, source_dir: str, lake_dir: str, table: str) -> DataFrame:
+    """Write and publish one table of the quality layer; returns it as stored."""
+    lake = Lake(spark, lake_dir)
+    stored = lake.write(QUALITY, table, QUALITY_PLAN[table](Layers(Sources(spark, source_dir))))
+    lake.publish()
+    return stored
+
+
 def refresh_bronze(layers: Layers, lake: Lake, loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
     """Write the nine bronze tables (with one load time per run and Parquet
     copies of the sheet tables) and return them as stored."""
@@ -163,6 +197,7 @@ def run_bronze(spark: SparkSession, source_dir: str, lake_dir: str, loaded_at: d
     """Bronze layer entry point: (tabela, linhas) of the nine tables."""
     lake = Lake(spark, lake_dir)
     stored = refresh_bronze(Layers(Sources(spark, source_dir)), lake, loaded_at)
+    lake.publish()
     return _counts(lake, BRONZE, list(stored)).drop("camada")
 
 
@@ -185,6 +220,7 @@ def run_silver(spark: SparkSession, source_dir: str, lake_dir: str, settings: Se
     }
     layers = Layers(Sources(spark, source_dir), settings, frames=bronze_frames(stored_bronze))
     stored = refresh_silver(layers, lake)
+    lake.publish()
     return _counts(lake, SILVER, list(stored)).drop("camada")
 
 
@@ -194,6 +230,7 @@ def run_gold(spark: SparkSession, source_dir: str, lake_dir: str, settings: Sett
     layers = Layers(Sources(spark, source_dir), settings)
     _silver_inputs(lake, layers)
     stored = refresh_gold(layers, lake)
+    lake.publish()
     return _counts(lake, GOLD, list(stored)).drop("camada")
 
 
@@ -204,17 +241,17 @@ def run_daily(
     settings: Settings = DEFAULT,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """The whole daily job: validate sheet layouts (invalid files are listed
-    in a quarantine table), then bronze, silver and gold in this order.
-    Returns (camada, tabela, linhas) of the 36 written tables."""
+    """The whole daily job: check the landed files and rows into the quality
+    layer, then bronze, silver and gold in this order, all published together.
+    Returns (camada, tabela, linhas) of the 36 layer tables."""
     lake = Lake(spark, lake_dir)
     sources = Sources(spark, source_dir)
-    layout = sheet_layout_validation(sources.revenue_cells, sources.expense_cells, sources.target_cells)
-    lake.write(QUALITY, LAYOUT_QUARANTINE_TABLE, layout.filter(~F.col("valido")))
+    refresh_quality(Layers(sources, settings), lake)
     stored_bronze = refresh_bronze(Layers(sources, settings), lake, loaded_at)
     layers = Layers(sources, settings, frames=bronze_frames(stored_bronze))
     stored_silver = refresh_silver(layers, lake)
     stored_gold = refresh_gold(layers, lake)
+    lake.publish()
     return (
         _counts(lake, BRONZE, list(stored_bronze))
         .unionByName(_counts(lake, SILVER, list(stored_silver)))

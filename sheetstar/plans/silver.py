@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetstar.functions.categories import expense_category
-from sheetstar.functions.dates import date_key, key_to_date, month_from_label, month_key
+from sheetstar.functions.dates import date_key, key_to_date, month_from_label, month_key, month_name, weekday_name
 from sheetstar.functions.money import MONEY_TYPE, parse_money
 from sheetstar.operators.generators import date_spine, expand_instalments
 from sheetstar.operators.keys import dense_ids
@@ -68,7 +68,7 @@ def dim_seller(instalment_sales: DataFrame) -> DataFrame:
 
 def dim_calendar(spark: SparkSession, settings: Settings = DEFAULT) -> DataFrame:
     """One row per day of the configured range with its parts; month and
-    weekday names in English."""
+    weekday names in the configured language."""
     days = date_spine(spark, settings.calendar_start, settings.calendar_end)
     return days.select(
         date_key("data").alias("id_data"),
@@ -76,8 +76,8 @@ def dim_calendar(spark: SparkSession, settings: Settings = DEFAULT) -> DataFrame
         F.dayofmonth("data").alias("dia"),
         F.month("data").alias("mes"),
         F.year("data").alias("ano"),
-        F.date_format("data", "MMMM").alias("nome_mes"),
-        F.date_format("data", "EEEE").alias("dia_da_semana"),
+        month_name("data", settings.calendar_language).alias("nome_mes"),
+        weekday_name("data", settings.calendar_language).alias("dia_da_semana"),
         F.quarter("data").alias("trimestre"),
     )
 

@@ -58,8 +58,8 @@ def lake_root(spark: SparkSession, source_dir: str) -> str:
     """Folder that receives the layer tables built from ``source_dir``.
 
     ``spark.sheetstar.lake.dir`` names it; otherwise it is a folder under the
-    shared checkpoint folder, fixed per source folder, so that a rerun after a
-    stop overwrites the same tables.
+    shared checkpoint folder, fixed per source folder, so that readers find the
+    tables of the last finished run.
     """
     configured = spark.conf.get(LAKE_CONF, None)
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]

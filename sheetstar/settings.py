@@ -12,6 +12,8 @@ class Settings:
 
     calendar_start, calendar_end: range of the calendar dimension; facts dated
         outside it are left out of the marts.
+    calendar_language: language of the calendar's month and weekday names,
+        ``en`` or ``pt``.
     expense_year: year of the monthly columns of the expense sheets.
     forecast_cutoff: last month (yyyyMM) whose processor billing is actual.
     aging_as_of: as-of day of the receivables aging report.
@@ -20,6 +22,7 @@ class Settings:
 
     calendar_start: dt.date = dt.date(2018, 1, 1)
     calendar_end: dt.date = dt.date(2030, 12, 31)
+    calendar_language: str = "en"
     expense_year: int = 2025
     forecast_cutoff: int = 202505
     aging_as_of: dt.date = dt.date(2025, 12, 31)

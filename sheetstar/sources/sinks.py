@@ -1,16 +1,16 @@
 """Writing layer tables.
 
-Every layer table is overwritten in full. Spark's file commit protocol
-writes task output to a staging area and publishes it, with a ``_SUCCESS``
-marker, only when the whole job commits, so a reader never sees a partly
-written table as finished, and a rerun after a stop rewrites the table from
-scratch.
+A run writes its tables to a folder of its own and then publishes them all at
+once, by adding one small file that says where each table lies. Readers follow
+these files, so they see the tables of finished runs only, and a run that was
+stopped halfway changes nothing for them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,26 +43,48 @@ def stamp_load_time(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
 
 @dataclass
 class Lake:
-    """Layer tables under one root folder: ``<root>/<layer>/<table>``, plus
-    Parquet copies of chosen tables under ``<root>/copias/<layer>/<table>``."""
+    """Layer tables under one root folder, as one run writes them or one reader sees them.
+
+    A lake reads the tables that it wrote itself, and else those published when
+    it first looked. Open a new one to see later runs. Folders of earlier runs
+    stay; the storage's own expiry rules may remove them.
+    """
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    _run: str = field(default_factory=lambda: uuid.uuid4().hex, repr=False)
+    _written: dict[tuple[str, str], str] = field(default_factory=dict, repr=False)
+    _published: dict[tuple[str, str], str] | None = field(default=None, repr=False)
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
-
-    def copy_path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/copias/{layer}/{table}"
+    def _at(self, place: str) -> str:
+        return f"{self.root.rstrip('/')}/{place}"
 
     def write(self, layer: str, table: str, df: DataFrame, parquet_copy: bool = False) -> DataFrame:
-        """Overwrite the table and return it read back from storage."""
-        overwrite_table(df, self.path(layer, table), self.fmt)
+        """Write the table to this run's folder and return it read back from storage."""
+        place = f"execucoes/{self._run}/{layer}/{table}"
+        overwrite_table(df, self._at(place), self.fmt)
+        self._written[layer, table] = place
         stored = self.read(layer, table)
         if parquet_copy:
-            overwrite_table(stored, self.copy_path(layer, table), "parquet")
+            overwrite_table(stored, self._at(f"execucoes/{self._run}/copias/{layer}/{table}"), "parquet")
         return stored
 
+    def publish(self) -> None:
+        """Let readers see all tables written so far, in one step."""
+        rows = [(layer, table, place) for (layer, table), place in self._written.items()]
+        places = self.spark.createDataFrame(rows, "camada string, tabela string, lugar string")
+        places = places.coalesce(1).withColumn("publicado_em", F.current_timestamp())
+        places.write.mode("append").parquet(self._at("publicado"))
+
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, table))
+        """The table as this run wrote it, or else as last published."""
+        place = self._written.get((layer, table)) or self._places()[layer, table]
+        return self.spark.read.format(self.fmt).load(self._at(place))
+
+    def _places(self) -> dict[tuple[str, str], str]:
+        if self._published is None:
+            latest = self.spark.read.parquet(self._at("publicado")).groupBy("camada", "tabela")
+            latest = latest.agg(F.max_by("lugar", "publicado_em").alias("lugar"))
+            self._published = {(row.camada, row.tabela): row.lugar for row in latest.collect()}
+        return self._published

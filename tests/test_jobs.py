@@ -12,6 +12,7 @@ from sheetstar.operators.graph import connected_components
 from sheetstar.plans import refresh
 from sheetstar.plans import silver
 from sheetstar.plans.layers import Layers
+from sheetstar.settings import Settings
 from sheetstar.sources.sinks import Lake
 from sheetstar.streaming.upsert import upsert_landed_workbooks
 
@@ -195,3 +196,52 @@ def test_silver_refresh_follows_the_landed_rows(spark):
         counts.append(written[silver.INSTALMENT_SALES_TABLE])
         assert counts[-1] == landed.distinct().count()
     assert counts[1] < counts[0]
+
+
+def test_readers_keep_the_last_finished_run(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    finished = Lake(spark, root)
+    finished.write("gold", "a", spark.range(3))
+    finished.write("gold", "b", spark.range(4))
+    finished.publish()
+    stopped = Lake(spark, root)
+    assert stopped.write("gold", "a", spark.range(7)).count() == 7
+    reader = Lake(spark, root)
+    assert (reader.read("gold", "a").count(), reader.read("gold", "b").count()) == (3, 4)
+    stopped.publish()
+    assert reader.read("gold", "a").count() == 3
+    assert (Lake(spark, root).read("gold", "a").count(), Lake(spark, root).read("gold", "b").count()) == (7, 4)
+
+
+def test_daily_refresh_writes_the_quality_tables(spark):
+    source, root = data_dir("odd"), tempfile.mkdtemp(prefix="lake-")
+    refresh.run_daily(spark, source, root).count()
+    lake, L = Lake(spark, root), Layers.open(spark, source)
+    for table, build in refresh.QUALITY_PLAN.items():
+        stored, expected = lake.read(refresh.QUALITY, table), build(L)
+        assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count()
+
+
+def test_key_checks_count_nulls_repeats_and_orphans(spark):
+    from sheetstar.plans.quality import check_keys
+
+    tables = {
+        "items": spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id long"),
+        "sales": spark.createDataFrame([(1,), (1,), (3,), (3,), (4,), (None,)], "item long"),
+        "none": spark.createDataFrame([], "id long"),
+    }
+    found = check_keys(tables, [("items", "id"), ("none", "id")], [("sales", "item", "items", "id"), ("none", "id", "items", "id")])
+    assert [tuple(row) for row in found.collect()] == [
+        ("items", "id", "pk", None, 2, 1, None),
+        ("none", "id", "pk", None, 0, 0, None),
+        ("sales", "item", "fk", "items.id", 1, None, 3),
+        ("none", "id", "fk", "items.id", 0, None, 0),
+    ]
+
+
+def test_calendar_speaks_portuguese(spark):
+    days = silver.dim_calendar(spark, Settings(calendar_language="pt")).filter("id_data IN (20250301, 20250303)")
+    assert [(r.nome_mes, r.dia_da_semana) for r in days.orderBy("id_data").collect()] == [
+        ("março", "sábado"),
+        ("março", "segunda-feira"),
+    ]

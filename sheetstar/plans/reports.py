@@ -235,19 +235,19 @@ def weekday_sales_profile(cash_fact: DataFrame, instalment_fact: DataFrame, cale
 
 def late_file_arrivals(landing_log: DataFrame) -> DataFrame:
     """Every landing of a monthly sales workbook with its period, the whole
-    days from the end of the period to the landing, and its landing order."""
+    days from the end of the period to the landing (null if the name holds no
+    such month), and its landing order."""
     sales = landing_log.filter(F.col("tipo") == "vendas_consig")
     period = F.regexp_extract("arquivo", r"(\d{6})\.[^./]*$", 1)
     competencia = F.when(period != "", period.cast("int"))
-    next_month = F.add_months(F.to_date(F.concat(period, F.lit("01")), "yyyyMMdd"), 1)
-    seconds = F.unix_timestamp("recebido_em") - F.unix_timestamp(next_month.cast("timestamp"))
+    next_month = F.add_months(F.try_to_date(F.concat(period, F.lit("01")), "yyyyMMdd"), 1)
     order = Window.partitionBy("arquivo").orderBy("recebido_em", "id_carga")
     return sales.select(
         "id_carga",
         "arquivo",
         competencia.alias("competencia"),
         "recebido_em",
-        F.when(period != "", F.floor(seconds / 86400)).cast("int").alias("dias_atraso"),
+        F.datediff("recebido_em", next_month).alias("dias_atraso"),
         F.row_number().over(order).alias("vez"),
     )
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetstar.llm.key_filter import without_keys
 from sheetstar.llm.words import SHINGLE_WORDS, WordHashes, shingles
 from sheetstar.sources.scratch import written
 
@@ -155,4 +156,4 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item, all columns kept."""
     leaks = written(contained_items(documents, benchmark).select("doc_id").distinct(), "contaminated")
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    return without_keys(documents, leaks)

@@ -29,3 +29,9 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     bits = F.broadcast(written(bits, "key-bits"))
     is_set = F.expr(f"{entry} = __entry AND getbit(__bits, {bit}) = 1")
     return rows.join(bits, is_set, "left_semi"), rows.join(bits, is_set, "left_anti")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` that match none of ``keys``; rows with a null key stay."""
+    maybe, others = split_by_keys(rows, keys)
+    return maybe.join(keys, keys.columns, "left_anti").select(rows.columns).unionByName(others)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sheetstar.llm.key_filter import split_by_keys, without_keys
 from sheetstar.llm.words import WordHashes, shingles
 from sheetstar.operators.graph import connected_components
 from sheetstar.session import checkpoint_root
@@ -158,7 +159,8 @@ def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets overlap enough, as ``src`` and ``dst``."""
     pairs = written(pairs, "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.join(written(wanted, "candidate-documents"), "doc_id", "left_semi")
+    wanted = written(wanted, "candidate-documents")
+    texts = split_by_keys(documents, wanted)[0].join(wanted, "doc_id", "left_semi")
     sets = texts.mapInArrow(_shingle_sets, "node long, shingles binary").checkpoint()
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
@@ -269,4 +271,4 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each near-duplicate group, all columns kept."""
     dropped = near_duplicates(documents).filter(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(written(dropped, "near-duplicates"), "doc_id", "left_anti").select(documents.columns)
+    return without_keys(documents, written(dropped, "near-duplicates"))

@@ -164,6 +164,15 @@ def test_recurring_lines_of_documents_with_several_texts(spark):
     assert sorted(map(tuple, cleaned)) == sorted((i, text.replace(line, "").strip("\n")) for i, text in rows)
 
 
+def test_recurring_lines_are_cut_from_short_documents_but_not_from_copies(spark):
+    banner = "Subscribe to our weekly letter and save"
+    copied = [prose(600 + k, 12) for k in range(8)]
+    rows = [(k, f"{prose(k, 5)}\n{banner}") for k in range(12)]
+    rows += [(100 + k, "\n".join([*copied[:k % 8], prose(700 + k, 12), *copied[k % 8 + 1 :]])) for k in range(16)]
+    cleaned = without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, cleaned)) == sorted((i, text.removesuffix(f"\n{banner}")) for i, text in rows)
+
+
 def test_lines_differ_by_their_outer_spaces(spark):
     found = judge(spark.createDataFrame([(1, " one\none\ntwo\ntwo ")], "doc_id long, text string"))
     assert found.first().n_dup_lines == 0

@@ -173,6 +173,14 @@ def test_recurring_lines_are_cut_from_short_documents_but_not_from_copies(spark)
     assert sorted(map(tuple, cleaned)) == sorted((i, text.removesuffix(f"\n{banner}")) for i, text in rows)
 
 
+def test_number_rows_and_lines_that_only_begin_alike_do_not_recur(spark):
+    def page(k):
+        return "\n".join([prose(k, 30), f"{k} {k + 1} {k + 2} {k + 3}", f"She said that {prose(k + 500, 1)}", "Read more of our news"])
+
+    documents = spark.createDataFrame([(k, page(k)) for k in range(15)], "doc_id long, text string")
+    assert {(r.doc_id, r.line_no) for r in recurring_lines(documents).collect()} == {(k, 3) for k in range(15)}
+
+
 def test_lines_differ_by_their_outer_spaces(spark):
     found = judge(spark.createDataFrame([(1, " one\none\ntwo\ntwo ")], "doc_id long, text string"))
     assert found.first().n_dup_lines == 0

@@ -2,8 +2,8 @@
 
 Rules decide where they fit. For all other pages the host decides: trust starts
 at hosts with allowed pages and follows links, distrust starts at hosts with
-blocked pages and follows links backwards, both as personalised PageRank over
-host edges.
+blocked pages and follows links backwards. A host gets the damped mean of the
+hosts that pass a score to it, so how many others get one makes no difference.
 """
 
 from __future__ import annotations
@@ -85,11 +85,12 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Trust and distrust of every host, between 0 and about 1.
+    """Trust and distrust of every host, between 0 and 1.
 
     ``seeds`` has ``host``, ``trusted`` and ``distrusted`` (shares between 0
-    and 1). Both scores advance in one loop: a row of the walk says which score
-    it carries. A host that passes a score on to nobody keeps it.
+    and 1). A host has at least its seed; the rest follows the mean trust of the
+    hosts that link to it, and the mean distrust of those it links to. Both
+    scores advance in one loop: a row of the walk says which score it carries.
     """
     walks = edges.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to")).unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"))
@@ -98,16 +99,12 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         "host",
         F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "distrusted")).alias("kind", "seed"),
     )
-    ways = walks.groupBy("kind", "host").agg(F.count("*").alias("ways"))
-    walks = walks.join(ways, ["kind", "host"]).unionByName(
-        scores.join(ways, ["kind", "host"], "left_anti").select("kind", "host", F.col("host").alias("to"), F.lit(1).alias("ways"))
-    )
     walks = written(walks, "walks")
     scores = scores.withColumn("score", F.col("seed"))
     for step in range(1, STEPS + 1):
         passed = walks.join(scores, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
-        passed = passed.agg(F.sum(F.col("score") / F.col("ways")).alias("passed"))
-        reached = (1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("passed", F.lit(0.0))
+        passed = passed.agg(F.avg("score").alias("passed"))
+        reached = F.col("seed") + (1 - F.col("seed")) * DAMPING * F.coalesce("passed", F.lit(0.0))
         scores = scores.join(passed, ["kind", "host"], "left").select("kind", "host", "seed", reached.alias("score"))
         if step % STEPS_PER_TABLE == 0:
             scores = written(scores, "scores")

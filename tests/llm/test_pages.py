@@ -43,6 +43,13 @@ def test_rules_first_then_links(pages):
     assert judge_pages(pages.limit(0)).isEmpty()
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
+    rows = [(k, f"http://site{k}.info/", '<a href="http://bad.example.com/de/">') for k in range(200)]
+    rows += [(500, "http://bad.example.com/de/", '<a href="http://fine.info">'), (501, "http://fine.info/", "")]
+    found = judge_pages(spark.createDataFrame([(*row, "h", "d") for row in rows], PAGES)).collect()
+    assert {r.page_id for r in found if r.verdict == "allow"} == {501}
+
+
 def test_archives_give_back_every_page(pages):
     index = write_archives(pages)
     found = read_archives(index).collect()

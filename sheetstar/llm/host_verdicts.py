@@ -22,7 +22,7 @@ STEPS = 21
 STEPS_PER_TABLE = 7
 BLOCK_AT = 0.3
 
-_LINK = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+_LINK = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?(//[^/?#"'\s<>][^"'\s<>]*)"""
 
 
 @dataclass(frozen=True)
@@ -59,29 +59,44 @@ def _by_rule(pages: DataFrame, rules: tuple[HostRule, ...]) -> DataFrame:
             "path": F.coalesce(F.regexp_extract("url", address, 2), F.lit("")),
         }
     )
+    path = F.when(F.col("path") == "", "/").otherwise(F.col("path"))
     rule, ruled = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.text)):
         on_host = (F.col("host") == r.host) | F.endswith(F.col("host"), F.lit(f".{r.host}"))
-        fits = on_host & F.startswith(F.col("path"), F.lit(r.path))
+        fits = on_host & F.startswith(path, F.lit(r.path))
         rule, ruled = F.when(fits, r.text).otherwise(rule), F.when(fits, r.verdict).otherwise(ruled)
     return parts.withColumns({"rule": rule, "ruled": ruled})
 
 
-def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Distinct edges ``src`` to ``dst`` between known hosts.
+def _seeds(addresses: DataFrame) -> DataFrame:
+    """Shares of each host's rows that the rules allow and block."""
+    return addresses.filter("host <> ''").groupBy("host").agg(
+        *[
+            F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0)).alias(name)
+            for verdict, name in (("allow", "trusted"), ("block", "distrusted"))
+        ]
+    )
 
-    An edge is a link in a page's html. A host and the next host above it in
-    its name are one site, so both vouch for each other.
-    """
+
+def host_links(pages: DataFrame, rules: tuple[HostRule, ...]) -> DataFrame:
+    """Links in the pages' html: ``src`` (host of the page), ``host`` linked to, and ``ruled``."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))
-    links = pages.select(F.col("host").alias("src"), F.explode(targets).alias("dst")).withColumn("dst", _lower(F.col("dst")))
+    links = pages.select(F.col("host").alias("src"), F.explode(targets).alias("url"))
+    links = _by_rule(links.withColumn("url", F.concat(F.lit("http:"), "url")), rules)
+    return links.select("src", "host", "ruled").distinct()
+
+
+def host_edges(links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Distinct edges ``src`` to ``dst`` between the ``hosts``.
+
+    An edge is a link. A host and the next host above it in its name are one
+    site, so both vouch for each other.
+    """
     above = hosts.select(F.col("host").alias("src"), F.regexp_replace("host", r"^[^.]*\.", "").alias("dst"))
+    above = above.join(hosts.select(F.col("host").alias("dst")), "dst", "left_semi").select("src", "dst")
     below = above.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    edges = links.unionByName(above).unionByName(below).filter("src <> dst").distinct()
-    known = hosts.select("host")
-    return edges.join(known.withColumnRenamed("host", "src"), "src", "left_semi").join(
-        known.withColumnRenamed("host", "dst"), "dst", "left_semi"
-    )
+    edges = links.select("src", F.col("host").alias("dst")).unionByName(above).unionByName(below)
+    return edges.filter("src <> dst").distinct()
 
 
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -123,14 +138,12 @@ def judge_pages(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFr
     has nothing against it and is allowed. Repeated rows are judged alike.
     """
     judged = _by_rule(pages.select("page_id", "url", "html"), rules)
-    seeds = judged.filter("host <> ''").groupBy("host").agg(
-        *[
-            F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0)).alias(name)
-            for verdict, name in (("allow", "trusted"), ("block", "distrusted"))
-        ]
-    )
-    seeds = written(seeds, "hosts")
-    scores = spread(seeds, host_edges(judged.filter("html IS NOT NULL AND host <> ''"), seeds))
+    links = written(host_links(judged.filter("html IS NOT NULL AND host <> ''"), rules), "links")
+    crawled = _seeds(judged)
+    # A host without pages is known by the addresses that others link to.
+    linked = _seeds(links).join(crawled, "host", "left_anti")
+    seeds = written(crawled.unionByName(linked), "hosts")
+    scores = spread(seeds, host_edges(links, seeds))
     by_host = F.when((F.col("distrust") >= BLOCK_AT) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "trust", "distrust"

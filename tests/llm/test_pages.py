@@ -50,6 +50,12 @@ def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
     assert {r.page_id for r in found if r.verdict == "allow"} == {501}
 
 
+def test_links_to_blocked_hosts_without_pages_count(spark):
+    rows = [(1, "http://a.info/", "<a href=http://never-read.net>"), (2, "http://b.info/", "<a href=//other.info/x>")]
+    found = judge_pages(spark.createDataFrame([(*row, "h", "d") for row in rows], PAGES)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow"}
+
+
 def test_archives_give_back_every_page(pages):
     index = write_archives(pages)
     found = read_archives(index).collect()

@@ -94,6 +94,9 @@ def measures(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(spaces))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(spaces))) > 0)
 
+    def words_in(some_lines: Column) -> Column:
+        return F.regexp_count(F.array_join(some_lines, "\n"), F.lit(r"[^ \t-\r]+"))
+
     def of(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -110,6 +113,10 @@ def measures(text: Column) -> Column:
         lambda found: F.struct(
             F.size(found).cast("long").alias("n_lines"),
             (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+            F.when(F.size(found) == F.size(F.array_distinct(found)), 0)
+            .otherwise(words_in(found) - words_in(F.array_distinct(found)))
+            .cast("long")
+            .alias("n_dup_line_words"),
         ),
     )
     # The planner repeats a deterministic value in every filter that uses it; the partition's number stops that.
@@ -124,9 +131,9 @@ def _judged(measured: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         "symbols_per_word": "n_symbols",
         "stop_word_share": "n_stop_words",
         "repeated_word_share": "n_repeat_words",
+        "repeated_line_share": "n_dup_line_words",
     }
     ratios = {name: F.coalesce(F.try_divide(column, "n_words"), F.lit(0.0)) for name, column in per_word.items()}
-    ratios["repeated_line_share"] = F.coalesce(F.try_divide("n_dup_lines", "n_lines"), F.lit(0.0))
     ratios["n_words"] = F.col("n_words")
     broken = [F.when(~ratios[rule.measure].between(rule.least, rule.most), F.lit(rule.name)) for rule in rules]
     base_failed = (F.col("n_words") < MIN_WORDS) | (
@@ -145,7 +152,8 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     earlier line), ``n_repeat_words`` (words inside a run of eight words that
     the text holds more than once), ``base_failed`` (too short, or too many
     repeated words), ``kept``, ``failed_rules`` (names of the rules broken),
-    ``n_stop_words`` and ``n_lines``. A null or empty text has no words and fails.
+    ``n_stop_words``, ``n_lines`` and ``n_dup_line_words`` (words in the lines that
+    ``n_dup_lines`` counts). A null or empty text has no words and fails.
     """
     return _judged(documents.select("doc_id", measures(F.col("text")).alias("m")), rules).select(
         "doc_id",
@@ -159,6 +167,7 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         "failed_rules",
         "n_stop_words",
         "n_lines",
+        "n_dup_line_words",
     )
 
 

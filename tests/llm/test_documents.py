@@ -76,6 +76,14 @@ def test_quality_keeps_prose_and_rejects_symbols(spark):
     assert {r.doc_id: r.kept for r in judge(rows).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_quality_weighs_repeated_lines_by_their_words(spark):
+    clean = "The cat sat on the mat and it was happy with the sun in the garden, for it is warm there and the day is long."
+    banner, list_item = "Read more here", "it is in the box"
+    rows = [(1, f"{banner}\n{clean}\n{banner}"), (2, "\n".join([clean, *[list_item] * 5]))]
+    found = judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_dup_line_words, "repeated_lines" in r.failed_rules) for r in found} == {1: (3, False), 2: (20, True)}
+
+
 def test_packing_holds_every_token_once(documents):
     documents = documents.dropDuplicates(["doc_id"])
     pieces = pack(documents, capacity=64).collect()

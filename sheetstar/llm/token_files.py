@@ -22,12 +22,14 @@ from sheetstar.sources.scratch import written
 END_ID = 50256
 BLOCK_TOKENS = 1 << 20
 BLOCKS_PER_TASK = 8
-_ID = np.dtype("<u4")
+#: Bytes of an id in the files. Two are enough for a vocabulary of up to 65,536 tokens.
+ID_BYTES = 2
 
 
-def _write(folder: str, tokenizers: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _write(folder: str, tokenizers: str, id_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, count = TextEncoder(tokenizers), None, 0
+        kind = np.dtype(f"<u{id_bytes}")
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -35,7 +37,7 @@ def _write(folder: str, tokenizers: str) -> Callable[[Iterator[pa.RecordBatch]],
                 address, file = create_file(folder, ".tokens")
             for text in batch.column(1):
                 ids = encoder.encode(text.as_py())
-                file.write(np.append(ids[ids != END_ID], _ID.type(END_ID)).astype(_ID).tobytes())
+                file.write(np.append(ids[ids != END_ID], END_ID).astype(kind).tobytes())
             numbers = np.arange(count, count + batch.num_rows)
             count += batch.num_rows
             yield pa.RecordBatch.from_arrays(
@@ -47,57 +49,62 @@ def _write(folder: str, tokenizers: str) -> Callable[[Iterator[pa.RecordBatch]],
     return write
 
 
-def write_token_files(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def write_token_files(documents: DataFrame, tokenizers: str | None = None, id_bytes: int = ID_BYTES) -> DataFrame:
     """Encode ``documents`` into flat files and return which document is where.
 
     Returns ``doc_id``, ``file`` and ``number`` (from 0, in the file's order).
     A null or empty text is only its end id. An end id that a text spells out
-    is left out, since it would cut the document in two.
+    is left out, since it would cut the document in two. Every id takes
+    ``id_bytes`` bytes, little-endian.
     """
     folder = new_folder(documents.sparkSession, "tokens")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return written(
-        texts.mapInArrow(_write(folder, tokenizers or default_tokenizers()), "doc_id long, file string, number long"),
+        texts.mapInArrow(_write(folder, tokenizers or default_tokenizers(), id_bytes), "doc_id long, file string, number long"),
         "token-documents",
     )
 
 
-def _blocks(block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _blocks(block_tokens: int, id_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address in batch.column(0).to_pylist():
                 with open_file(address) as file:
-                    tokens = file.size() // _ID.itemsize
+                    tokens = file.size() // id_bytes
                 starts = np.arange(0, tokens, block_tokens)
                 yield pa.RecordBatch.from_arrays([pa.array([address] * len(starts)), pa.array(starts)], ["file", "start"])
 
     return blocks
 
 
-def _separators(end_id: int, block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _separators(
+    end_id: int, block_tokens: int, id_bytes: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 with open_file(address) as file:
-                    file.seek(start * _ID.itemsize)
-                    ids = np.frombuffer(file.read(block_tokens * _ID.itemsize), dtype=_ID)
+                    file.seek(start * id_bytes)
+                    ids = np.frombuffer(file.read(block_tokens * id_bytes), dtype=f"<u{id_bytes}")
                 ends = pa.array([start + np.flatnonzero(ids == end_id)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array([address]), pa.array([start]), ends], ["file", "start", "ends"])
 
     return scan
 
 
-def scan_token_files(files: DataFrame, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def scan_token_files(
+    files: DataFrame, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS, id_bytes: int = ID_BYTES
+) -> DataFrame:
     """Count the tokens of every document in the flat files that column ``file`` names.
 
     Returns ``file``, ``number`` (from 0, in the file's order), ``start`` (ids
     before the document) and ``n_tokens`` (with the end id). Ids after the last
     end id belong to no finished document and are not reported.
     """
-    blocks = files.select("file").distinct().mapInArrow(_blocks(block_tokens), "file string, start long")
+    blocks = files.select("file").distinct().mapInArrow(_blocks(block_tokens, id_bytes), "file string, start long")
     # The rows are small but each stands for a whole block, so the number of tasks follows the blocks.
     blocks = blocks.repartition(1 + blocks.count() // BLOCKS_PER_TASK, "file", "start")
-    found = blocks.mapInArrow(_separators(end_id, block_tokens), "file string, start long, ends array<bigint>")
+    found = blocks.mapInArrow(_separators(end_id, block_tokens, id_bytes), "file string, start long, ends array<bigint>")
     found = written(found, "separators")
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select("file", "start", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(

@@ -1,6 +1,6 @@
 """One function per job: ``job(spark, source_dir) -> DataFrame``.
 
-``source_dir`` holds the Parquet tables ``documents``, ``pages`` and ``benchmark``.
+``source_dir`` holds the Parquet tables ``documents``, ``labels``, ``pages`` and ``benchmark``.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetstar.llm.decontamination import contained_items
+from sheetstar.llm.filter_audit import filter_interactions
 from sheetstar.llm.host_verdicts import judge_pages
 from sheetstar.llm.license_scan import license_notices
 from sheetstar.llm.line_templates import recurring_lines
@@ -16,6 +17,7 @@ from sheetstar.llm.packing import pack
 from sheetstar.llm.quality_rules import judge
 from sheetstar.llm.repeated_passages import repeated_passages
 from sheetstar.llm.token_files import scan_token_files, write_token_files
+from sheetstar.llm.toxicity import toxicity
 from sheetstar.llm.warc_archives import read_archives, write_archives
 
 
@@ -73,3 +75,13 @@ def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
     return pack(_table(spark, source_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document after disguised words have been restored."""
+    return toxicity(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def filter_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each text filter removes at every step of every order of the filters, per source."""
+    return filter_interactions(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetstar.plans import quality, refresh, reports
+from sheetstar.plans import landing, quality, refresh, reports
 from sheetstar.plans.layers import Layers
 from sheetstar.session import lake_root
 from sheetstar.settings import DEFAULT
@@ -359,6 +359,12 @@ def clean_sheet_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.clean_sheet_headers(S.revenue_cells, S.expense_cells, S.target_cells)
 
 
+def sheet_cells_by_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sheet cell labelled with its column's header."""
+    S = Sources(spark, source_dir)
+    return quality.sheet_cells_by_header(S.revenue_cells, S.expense_cells, S.target_cells)
+
+
 def money_text_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct money text, parsed."""
     S = Sources(spark, source_dir)
@@ -443,3 +449,20 @@ def incremental_workbook_upsert(spark: SparkSession, source_dir: str) -> DataFra
     S = Sources(spark, source_dir)
     target = f"{lake_root(spark, source_dir)}/incremental/b_vendas_clientes_consigcar"
     return upsert_landed_workbooks(spark, S.landing_log, S.instalment_rows, target)
+
+
+def raw_sheet_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the landed CSV exports into one grid table per kind; returns all their lines."""
+    return landing.ingest_sheets(Lake(spark, lake_root(spark, source_dir)), Sources(spark, source_dir).landed_csv_files)
+
+
+def incremental_sheet_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the landed CSV exports on into the cash unit's monthly result.
+
+    The first run stores the shares of the files that are loaded already; later
+    runs go on from what is stored."""
+    S = Sources(spark, source_dir)
+    lake_dir = lake_root(spark, source_dir)
+    if not Lake(spark, lake_dir).has(landing.INCREMENTAL, landing.SHARES_TABLE):
+        landing.start_months(Lake(spark, lake_dir), S.revenue_cells, S.expense_cells)
+    return landing.take_on(Lake(spark, lake_dir), S.landed_csv_files)

@@ -61,6 +61,41 @@ def clean_header_names(headers: DataFrame, label: str = "rotulo", pos: str = "po
     return named.select(FILE, F.col(pos).cast("int").alias(pos), "nome_coluna")
 
 
+def cells_by_header(grid: DataFrame, header_line: int) -> DataFrame:
+    """Every cell below the header line with its column's name.
+
+    Returns ``arquivo``, ``linha``, ``posicao``, ``nome_coluna`` (see
+    ``clean_header_names``) and ``valor`` (null if empty). Columns without a
+    header, and files without the header line, give no rows. The names of a file
+    travel as one row, so cells are laid out only after the join.
+    """
+    names = clean_header_names(header_cells(grid, header_line)).groupBy(FILE)
+    names = names.agg(F.collect_list(F.struct("posicao", "nome_coluna")).alias("__names"))
+    lines = grid.filter(F.col(LINE) > header_line).select(FILE, LINE, F.array(*cell_columns(grid)).alias("__cells"))
+    named = lines.join(names, FILE).select(FILE, LINE, "__cells", F.inline("__names"))
+    return named.select(FILE, LINE, "posicao", "nome_coluna", F.nullif(F.get("__cells", "posicao"), F.lit("")).alias("valor"))
+
+
+def align_columns(grid: DataFrame, header_line: int, labels: dict[int, str]) -> DataFrame:
+    """Put columns that a branch moved back where they are expected.
+
+    ``labels`` gives the header label expected at each position. A column whose
+    label stands elsewhere in the file's header line is taken from there; one
+    whose label is missing is taken as it stands.
+    """
+    columns = cell_columns(grid)
+    cells = F.array(*columns)
+    header = F.max(F.when(F.col(LINE) == header_line, F.transform(cells, lambda c: F.trim(c)))).over(_file_window())
+    placed = grid.withColumn("__header", header)
+
+    def moved(k: int, label: str) -> Column:
+        at = F.coalesce(F.array_position("__header", F.lit(label)), F.lit(0))
+        return F.when(at > 0, F.get(cells, (at - 1).cast("int"))).otherwise(F.col(f"c{k}"))
+
+    aligned = {f"c{k}": moved(k, label).alias(f"c{k}") for k, label in labels.items()}
+    return placed.select(*[aligned.get(name, name) for name in grid.columns])
+
+
 def first_marker_line(col: str, marker: str, after: int) -> Column:
     """Smallest line number greater than ``after`` whose ``col`` contains
     ``marker`` (case-sensitive), per file; null when there is none."""
@@ -93,18 +128,6 @@ def split_blocks(
     return grid.withColumn(block_col, block).filter(F.col(block_col).isNotNull())
 
 
-def drop_footer(grid: DataFrame) -> DataFrame:
-    """Remove the last line of every file."""
-    return grid.withColumn("__last", last_line()).filter(F.col(LINE) < F.col("__last")).drop("__last")
-
-
-def spread_first(col: str) -> Column:
-    """Value of ``col`` on the first line of the row's file, for every line
-    (a merged cell written once at the top)."""
-    w = Window.partitionBy(FILE).orderBy(LINE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.first(col).over(w)
-
-
 def fill_monthly_dates(df: DataFrame, date_col: str, by: Sequence[str] = (FILE,), order: str = LINE) -> DataFrame:
     """Repair blank dates of a monthly series, one series per ``by`` group.
 

@@ -13,7 +13,7 @@ from sheetstar.functions.dates import month_number_from_label, parse_date_text
 from sheetstar.functions.money import parse_money
 from sheetstar.functions.text import fold_accents, fold_spaces, normalize_phone
 from sheetstar.operators.graph import connected_components
-from sheetstar.operators.sheets import FILE, LINE, clean_header_names, header_cells, unpivot_cells
+from sheetstar.operators.sheets import FILE, LINE, cells_by_header, clean_header_names, header_cells, unpivot_cells
 from sheetstar.plans.bronze import BLOCK_END, instalment_sales, unique_rows
 
 
@@ -76,6 +76,15 @@ def clean_sheet_headers(revenue_cells: DataFrame, expense_cells: DataFrame, targ
     return clean_header_names(headers)
 
 
+def sheet_cells_by_header(revenue_cells: DataFrame, expense_cells: DataFrame, target_cells: DataFrame) -> DataFrame:
+    """Every cell below the header line of every sheet file, with its column's name."""
+    return (
+        cells_by_header(revenue_cells, 0)
+        .unionByName(cells_by_header(expense_cells, 1))
+        .unionByName(cells_by_header(target_cells, 2))
+    )
+
+
 def _distinct_texts(*columns: DataFrame) -> DataFrame:
     out = columns[0]
     for c in columns[1:]:

@@ -124,10 +124,10 @@ def fact_processor_revenue(bronze_processor_revenue: DataFrame) -> DataFrame:
     return numbered.select("id_faturamento", month_key(date_key("data")).alias("id_data"), "valor_faturado")
 
 
-def cash_amounts(bronze_cash_sales: DataFrame) -> DataFrame:
+def cash_amounts(bronze_cash_sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cash sales by date key and amount, before ids are given."""
     return bronze_cash_sales.select(
-        date_key("data").alias("id_data"), parse_money("valor_receita").alias("valor_venda")
+        date_key("data").alias("id_data"), parse_money("valor_receita").alias("valor_venda"), *keep
     )
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,6 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
         writer.saveAsTable(target)
 
 
-def recreate_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Drop a catalog table and write it again, so its schema may change."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format(fmt).saveAsTable(name)
-
-
 def stamp_load_time(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Add one load time per run; rows that already carry one keep it."""
     stamp = F.lit(loaded_at).cast("timestamp")
@@ -82,9 +77,19 @@ class Lake:
         place = self._written.get((layer, table)) or self._places()[layer, table]
         return self.spark.read.format(self.fmt).load(self._at(place))
 
+    def has(self, layer: str, table: str) -> bool:
+        """Whether this run wrote the table or an earlier one published it."""
+        return (layer, table) in self._written or (layer, table) in self._places()
+
     def _places(self) -> dict[tuple[str, str], str]:
         if self._published is None:
-            latest = self.spark.read.parquet(self._at("publicado")).groupBy("camada", "tabela")
+            try:
+                latest = self.spark.read.parquet(self._at("publicado")).groupBy("camada", "tabela")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._published = {}  # nothing was published here yet
+                return self._published
             latest = latest.agg(F.max_by("lugar", "publicado_em").alias("lugar"))
             self._published = {(row.camada, row.tabela): row.lugar for row in latest.collect()}
         return self._published

@@ -19,6 +19,7 @@ INSTALMENT_ROWS = "instalment_sales_rows"
 BUDGET_ROWS = "budget_rows"
 LANDING_LOG = "landing_log"
 BUDGET_ACCOUNTS = "budget_accounts"
+LANDED_CSV_FILES = "landed_csv_files"
 
 SOURCE_TABLES = (REVENUE_CELLS, EXPENSE_CELLS, TARGET_CELLS, INSTALMENT_ROWS, BUDGET_ROWS, LANDING_LOG)
 
@@ -72,3 +73,7 @@ class Sources:
     @property
     def budget_accounts(self) -> DataFrame:
         return self.table(BUDGET_ACCOUNTS)
+
+    @property
+    def landed_csv_files(self) -> DataFrame:
+        return self.table(LANDED_CSV_FILES)

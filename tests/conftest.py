@@ -25,3 +25,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def source_small():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

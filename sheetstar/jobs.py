@@ -8,9 +8,12 @@ unless ``spark.sheetstar.lake.dir`` names another one).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetstar.plans import landing, quality, refresh, reports
+from sheetstar.plans import catalog, landing, outlook, quality, refresh, reports, silver
 from sheetstar.plans.layers import Layers
 from sheetstar.session import lake_root
 from sheetstar.settings import DEFAULT
@@ -24,6 +27,12 @@ def _layers(spark: SparkSession, source_dir: str) -> Layers:
     return Layers.open(spark, source_dir, DEFAULT)
 
 
+def _sales_by_name(L: Layers) -> tuple[DataFrame, DataFrame]:
+    """The sales of both units with the customer's exact name in place of an id, for reports that only tell customers apart."""
+    cash = silver.cash_amounts(L.bronze_cash_sales, keep=("nome",))
+    return tuple(sales.withColumnRenamed("nome", "id_cliente") for sales in (cash, L.contract_terms))
+
+
 # bronze
 def bronze_cash_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cash unit sales of every branch revenue sheet, without forecast lines."""
@@ -270,8 +279,7 @@ def month_end_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """New and returning customers per month across both units."""
-    L = _layers(spark, source_dir)
-    return reports.repeat_customers_monthly(L.fact_cash_sales, L.fact_instalment_sales)
+    return reports.repeat_customers_monthly(*_sales_by_name(_layers(spark, source_dir)))
 
 
 def customer_value_both_units(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,8 +290,7 @@ def customer_value_both_units(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers won per month and how many buy again in later months."""
-    L = _layers(spark, source_dir)
-    return reports.customer_cohort_retention(L.fact_cash_sales, L.fact_instalment_sales)
+    return reports.customer_cohort_retention(*_sales_by_name(_layers(spark, source_dir)))
 
 
 def monthly_sales_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,6 +311,39 @@ def budget_vs_actual_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def open_balance_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What customers owe at every month's end."""
+    return outlook.open_balance_monthly(_layers(spark, source_dir).contract_terms)
+
+
+def income_statement_all_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result per unit, category and month with all subtotals."""
+    L = _layers(spark, source_dir)
+    return outlook.income_statement_all_levels(L.cash_amounts, L.contract_terms, L.expense_amounts)
+
+
+def cash_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each branch's revenue trend next to its hand-kept forecast and actual sales."""
+    return outlook.cash_revenue_trend(_layers(spark, source_dir).bronze_cash_forecast)
+
+
+def closing_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's consolidated result moved since the books were closed."""
+    S = Sources(spark, source_dir)
+    known = S.landing_log.filter(F.col("recebido_em") < F.lit(DEFAULT.closing).cast(S.landing_log.schema["recebido_em"].dataType))
+    at_closing = Layers(S.only_files(known.select("arquivo").distinct()), DEFAULT)
+    return outlook.closing_adjustments(at_closing.monthly_pnl_consolidated, Layers(S, DEFAULT).monthly_pnl_consolidated)
+
+
+def active_customers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the customer sketch of every day, and estimate the active customers of the periods up to each."""
+    L = _layers(spark, source_dir)
+    lake = Lake(spark, lake_root(spark, source_dir))
+    daily = lake.write("resumos", "r_clientes_por_dia", outlook.daily_customers(L.bronze_cash_sales, L.sales_mentions))
+    lake.publish()
+    return outlook.active_customers(daily)
+
+
 def weekday_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales count and amount per unit and weekday."""
     L = _layers(spark, source_dir)
@@ -402,6 +442,18 @@ def unparseable_values_quarantine(spark: SparkSession, source_dir: str) -> DataF
     return refresh.run_quality_table(spark, source_dir, lake_root(spark, source_dir), refresh.UNUSABLE_ROWS_TABLE)
 
 
+def amount_typing_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale amounts that were probably typed with digits too many or too few."""
+    L = _layers(spark, source_dir)
+    return outlook.amount_typing_errors(outlook.sale_amounts(L.bronze_cash_sales, L.sales_rows))
+
+
+def customer_name_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The better-known name that each customer name may be a misspelling of."""
+    L = _layers(spark, source_dir)
+    return outlook.customer_name_corrections(L.bronze_cash_sales, L.sales_rows)
+
+
 def seller_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the table of seller names that differ only by case or spacing and return it."""
     return refresh.run_quality_table(spark, source_dir, lake_root(spark, source_dir), refresh.SELLER_VARIANTS_TABLE)
@@ -442,6 +494,21 @@ def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.profile_tables(refresh.written_tables(Lake(spark, lake_dir)))
 
 
+def layer_table_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the typed store of layer tables to its declaration; what was done to each of the 36 tables.
+
+    The store is apart from the one that the daily refresh overwrites."""
+    lake = Lake(spark, f"{lake_root(spark, source_dir)}/declaradas")
+    return catalog.upgrade(lake, _layers(spark, source_dir), dt.datetime.now(dt.timezone.utc))
+
+
+def layer_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the daily refresh and show the first and last rows of its 36 tables."""
+    lake_dir = lake_root(spark, source_dir)
+    refresh.run_daily(spark, source_dir, lake_dir, DEFAULT)
+    return catalog.preview(Lake(spark, lake_dir))
+
+
 # incremental
 def incremental_workbook_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every landed sales workbook into the bronze instalment table,

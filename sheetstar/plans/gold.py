@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from sheetstar.functions.dates import in_month_end, key_to_date, month_key, year_key
+from sheetstar.functions.dates import date_key, in_month_end, key_to_date, month_key, year_key
 from sheetstar.functions.money import MONEY_TYPE
 from sheetstar.operators.relational import densify, lookup, merge_periods
 from sheetstar.operators.windows import growth_percent, growth_ratio, growth_rounded, previous, rank_within, ratio
@@ -87,11 +88,35 @@ def monthly_pnl_cash(
     )
 
 
+def _contract_months(instalment_fact: DataFrame, settings: Settings) -> DataFrame:
+    """Contract totals by first month and instalments by due month, from one pass over the sales.
+
+    Sales are summed per first due day and number of instalments first, and
+    only these sums are laid out over the months. ``ultimo_vencimento`` is the
+    last due day in a row; days outside the calendar count towards its first or
+    last month, without their amounts.
+    """
+    sums = instalment_fact.filter("data_primeira_parcela IS NOT NULL").groupBy("data_primeira_parcela", "num_parcelas").agg(
+        F.sum("valor_total").alias("total"), F.sum("valor_parcela").alias("parcela")
+    )
+    # -1 stands for the contract, 0 and more for its instalments.
+    count = F.greatest(F.coalesce("num_parcelas", F.lit(0)), F.lit(0))
+    laid_out = sums.select("*", F.explode(F.sequence(F.lit(-1).cast("bigint"), count - 1)).alias("k"))
+    due = F.add_months(key_to_date("data_primeira_parcela"), F.greatest("k", F.lit(0)).cast("int"))
+    days = laid_out.withColumn("dia", date_key(due).cast("int"))
+    in_range, is_due = in_calendar("dia", settings), F.col("k") >= 0
+    within = F.greatest(F.lit(settings.calendar_start_key), F.least(F.lit(settings.calendar_end_key), F.col("dia")))
+    return days.groupBy(month_key(within).cast("int").alias("id_data")).agg(
+        money(F.sum(F.when(in_range & ~is_due, F.col("total")))).alias("receita_total"),
+        money(F.sum(F.when(in_range & is_due, F.col("parcela")))).alias("parcelamentos_receber"),
+        F.max(F.when(is_due, F.col("dia"))).alias("ultimo_vencimento"),
+    )
+
+
 def monthly_pnl_instalment(
     spark: SparkSession,
     instalment_fact: DataFrame,
     expense_fact: DataFrame,
-    schedule: DataFrame,
     processor_fact: DataFrame,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
@@ -101,22 +126,12 @@ def monthly_pnl_instalment(
     due and a second profit on processor billing (summed per month first).
     Nulls propagate through profit, margin and growth, then become 0.
     """
-    last_due = schedule.agg(F.max("id_data").alias("__last"))
-    spine = calendar_months(spark, settings).join(F.broadcast(last_due), F.col("id_data") <= F.col("__last")).drop(
-        "__last"
-    )
-    revenue = monthly_sum(
-        instalment_fact.filter(in_calendar("data_primeira_parcela", settings)),
-        month_key("data_primeira_parcela"),
-        "valor_total",
-        "receita_total",
-    )
+    booked = _contract_months(instalment_fact, settings)
     costs = monthly_sum(expense_fact.filter(F.col("origem") == INSTALMENT_UNIT), F.col("id_data"), "valor", "despesas_total")
-    due = monthly_sum(
-        schedule.filter(in_calendar("id_data", settings)), month_key("id_data"), "valor", "parcelamentos_receber"
-    )
     billed = monthly_sum(processor_fact, F.col("id_data"), "valor_faturado", "__fat")
-    months = densify(spine, "id_data", revenue, costs, due, billed)
+    months = densify(calendar_months(spark, settings), "id_data", booked, costs, billed)
+    # One row per calendar month; months after the last due date are left out.
+    months = months.withColumn("__last", F.max("ultimo_vencimento").over(Window.partitionBy())).filter("id_data <= __last")
     base = months.select(
         "id_data",
         "receita_total",

@@ -187,10 +187,17 @@ class Layers:
             lambda: silver.instalment_terms(self.sales_rows, self.dim_seller),
         )
 
+    @property
+    def contract_terms(self) -> DataFrame:
+        """The instalment sales without any ids, for marts that need no seller."""
+        return self._stored_or(
+            "fact_instalment_sales", "contract_terms", lambda: silver.contract_terms(self.sales_rows)
+        )
+
     @property
     def schedule_amounts(self) -> DataFrame:
         return self._stored_or(
-            "payment_schedule", "schedule_amounts", lambda: silver.schedule_amounts(self.instalment_terms)
+            "payment_schedule", "schedule_amounts", lambda: silver.schedule_amounts(self.contract_terms)
         )
 
     # gold
@@ -207,9 +214,8 @@ class Layers:
             "monthly_pnl_instalment",
             lambda: gold.monthly_pnl_instalment(
                 self.spark,
-                self.instalment_terms,
+                self.contract_terms,
                 self.expense_amounts,
-                self.schedule_amounts,
                 self.processor_amounts,
                 self.settings,
             ),
@@ -261,7 +267,7 @@ class Layers:
     def target_attainment_instalment(self) -> DataFrame:
         return self._get(
             "target_attainment_instalment",
-            lambda: gold.target_attainment_instalment(self.fact_targets, self.instalment_terms),
+            lambda: gold.target_attainment_instalment(self.fact_targets, self.contract_terms),
         )
 
     @property

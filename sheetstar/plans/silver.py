@@ -147,20 +147,18 @@ def fact_cash_sales(bronze_cash_sales: DataFrame, customers: DataFrame) -> DataF
     return numbered.select("id_venda_alucar", "id_cliente", "id_data", "valor_venda")
 
 
-def instalment_terms(bronze_instalment_sales: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Instalment sales with seller id, product, terms, contract total and
-    first and last due keys, before customer ids and sale ids are given
-    (the marts that sum sales need neither)."""
-    rows = lookup(bronze_instalment_sales, sellers, "vendedor", "nome_vendedor", ["id_vendedor"])
+def contract_terms(bronze_instalment_sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Instalment sales with product, terms, contract total and first and last
+    due keys, before any ids are given (marts that sum sales need none)."""
     n = F.col("quantidade_de_vezes")
     first = F.col("data_do_pagamento")
     last = F.when(first.isNotNull() & n.isNotNull(), F.add_months(first, (n - 1).try_cast("int")))
-    return rows.select(
+    return bronze_instalment_sales.select(
         "arquivo",
         "linha",
         "nome",
         "tipo_produto",
-        "id_vendedor",
+        *keep,
         n.alias("num_parcelas"),
         "valor_parcela",
         (n * F.col("valor_parcela")).try_cast(MONEY_TYPE).alias("valor_total"),
@@ -169,6 +167,12 @@ def instalment_terms(bronze_instalment_sales: DataFrame, sellers: DataFrame) ->
     )
 
 
+def instalment_terms(bronze_instalment_sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """``contract_terms`` with the seller's id, before customer ids and sale ids are given."""
+    rows = lookup(bronze_instalment_sales, sellers, "vendedor", "nome_vendedor", ["id_vendedor"])
+    return contract_terms(rows, keep=("id_vendedor",))
+
+
 def fact_instalment_sales(bronze_instalment_sales: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """One row per instalment sale: customer and seller ids, product, terms,
     contract total and the first and last due date keys."""

@@ -17,6 +17,7 @@ class Settings:
     expense_year: year of the monthly columns of the expense sheets.
     forecast_cutoff: last month (yyyyMM) whose processor billing is actual.
     aging_as_of: as-of day of the receivables aging report.
+    closing: time at which the books were closed; files that landed later adjust them.
     month_end_days: length of the month-end window of the rankings.
     """
 
@@ -26,6 +27,7 @@ class Settings:
     expense_year: int = 2025
     forecast_cutoff: int = 202505
     aging_as_of: dt.date = dt.date(2025, 12, 31)
+    closing: dt.datetime = dt.datetime(2026, 1, 1)
     month_end_days: int = 10
 
     @property

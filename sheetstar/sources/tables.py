@@ -46,6 +46,12 @@ class Sources:
             self._cache[name] = read_table(self.spark, self.source_dir, name)
         return self._cache[name]
 
+    def only_files(self, files: DataFrame) -> Sources:
+        """The same sources with only the sheets and workbooks of ``files`` (``arquivo``)."""
+        tables = (REVENUE_CELLS, EXPENSE_CELLS, TARGET_CELLS, INSTALMENT_ROWS)
+        kept = {name: self.table(name).join(files.select("arquivo"), "arquivo", "left_semi") for name in tables}
+        return Sources(self.spark, self.source_dir, kept)
+
     @property
     def revenue_cells(self) -> DataFrame:
         return self.table(REVENUE_CELLS)

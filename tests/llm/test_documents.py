@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from made_texts import prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ from sheetstar.llm.decontamination import contained_items, without_benchmark
 from sheetstar.llm.license_scan import license_notices
 from sheetstar.llm.line_templates import recurring_lines, without_recurring_lines
 from sheetstar.llm.near_duplicates import near_duplicates, without_near_duplicates
-from sheetstar.llm.packing import pack
+from sheetstar.llm.packing import Packer, pack
 from sheetstar.llm.quality_rules import judge, passing
 from sheetstar.llm.repeated_passages import repeated_passages, without_repeats
 from sheetstar.llm.token_files import scan_token_files, write_token_files
@@ -100,12 +101,37 @@ def test_packing_holds_every_token_once(documents):
             at += piece.length
         assert at == len(ids)
     assert not by_document
-    for places in by_sequence.values():
+    by_length = {}
+    for sequence, places in by_sequence.items():
+        by_length[sequence] = sum(length for _, length in places)
         at = 0
         for offset, length in sorted(places):
             assert offset == at
             at += length
-        assert at <= 64 and at & (at - 1) == 0
+        assert at <= 64
+    assert sum(by_length.values()) >= 0.97 * 64 * len(by_sequence)
+
+
+@pytest.mark.parametrize(
+    ("lengths", "whole"),
+    [
+        ([1 + 37 * k % 1024 for k in range(5000)], 0.8),
+        ([1 + int(1.002 ** (k % 4000)) for k in range(5000)], 0.95),
+        ([700] * 300, 0.6),
+        ([1] * 5000, 1),
+        ([5000], 1),
+    ],
+)
+def test_documents_that_fit_stay_whole(lengths, whole):
+    packer = Packer(1024, 0)
+    for number, length in enumerate(lengths):
+        packer.add(number, np.zeros(length, dtype="<u4"))
+    packer.finish()
+    pieces = Counter(row[0] for row in packer.rows)
+    fitting = [number for number, length in enumerate(lengths) if length <= 1024]
+    assert sum(pieces[number] == 1 for number in fitting) >= whole * len(fitting)
+    sequences = len({row[5] for row in packer.rows})
+    assert sum(row[2] for row in packer.rows) == sum(lengths) > 0.97 * 1024 * (sequences - 1)
 
 
 def test_token_files_round_trip(documents, texts):

@@ -16,14 +16,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetstar.llm.license_templates import LICENSES
+from sheetstar.llm.license_templates import LICENSES, Template
 
-GRAM_WORDS = 2
-#: Every match of GRAM_WORDS + WINDOW - 1 words shares a fingerprint.
+GRAM_WORDS = 3
+#: A run of GRAM_WORDS + WINDOW - 1 words of a template always holds one of its fingerprints.
 WINDOW = 2
 #: Words that a text may add or leave out before the alignment loses track.
 BAND = 6
 COVERAGE = 0.8
+#: A notice with COVERAGE shares at least one fingerprint for so many words of its template.
+WORDS_PER_HIT = 20
 
 _WORD = re.compile(r"[^\W_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -35,14 +37,21 @@ def _words(text: str) -> np.ndarray:
     return np.fromiter(hashes, dtype=np.uint64, count=len(found))
 
 
+def _grams(words: np.ndarray) -> np.ndarray:
+    """Hash of every run of GRAM_WORDS words."""
+    found = words[: max(0, len(words) - GRAM_WORDS + 1)].copy()
+    for k in range(1, GRAM_WORDS):
+        found = found * _STEP + words[k : k + len(found)]
+    return found ^ (found >> np.uint64(31))
+
+
 def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and values of the smallest gram of every window of WINDOW grams."""
-    grams = words[:-1] * _STEP + words[1:] if len(words) >= GRAM_WORDS else words[:0]
-    grams ^= grams >> np.uint64(31)
+    grams = _grams(words)
     if len(grams) <= WINDOW:
         return np.arange(len(grams)), grams
-    starts = np.arange(len(grams) - 1)
-    places = np.unique(np.where(grams[:-1] < grams[1:], starts, starts + 1))
+    windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
+    places = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
     return places, grams[places]
 
 
@@ -67,13 +76,19 @@ def align(text: np.ndarray, template: np.ndarray, shift: int) -> tuple[int, int,
     return best
 
 
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of the phrase follow each other somewhere in ``words``."""
+    starts = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
+    return any((words[at : at + len(phrase)] == phrase).all() for at in starts)
+
+
 class TemplateIndex:
     """Inverted index from fingerprints to places in the templates."""
 
-    def __init__(self, templates: Iterable[tuple[str, str]]):
-        self.templates = [(name, _words(wording)) for name, wording in templates]
+    def __init__(self, templates: Iterable[Template]):
+        self.templates = [(t.name, _words(t.wording), [_words(phrase) for phrase in t.telling]) for t in templates]
         self._places: dict[int, list[tuple[int, int]]] = {}
-        for number, (_, words) in enumerate(self.templates):
+        for number, (_, words, _) in enumerate(self.templates):
             places, values = fingerprints(words)
             for place, value in zip(places.tolist(), values.tolist(), strict=True):
                 self._places.setdefault(value, []).append((number, place))
@@ -82,23 +97,26 @@ class TemplateIndex:
     def scan(self, text: str) -> list[tuple[str, float, int, int, int]]:
         """(license, coverage, matched words, start, end) of every notice, best ones first where they overlap."""
         words = _words(text)
-        places, values = fingerprints(words)
+        # Only the templates are winnowed, so a short one is found wherever it stands in a text.
+        values = _grams(words)
         near = np.minimum(np.searchsorted(self._values, values), len(self._values) - 1)
         hits = np.flatnonzero(self._values[near] == values)
-        starts: dict[int, set[int]] = {}
-        for place, value in zip(places[hits].tolist(), values[hits].tolist(), strict=True):
+        starts: dict[int, list[int]] = {}
+        for place, value in zip(hits.tolist(), values[hits].tolist(), strict=True):
             for number, at in self._places[value]:
-                starts.setdefault(number, set()).add(place - at)
+                starts.setdefault(number, []).append(place - at)
         found = []
         for number, shifts in starts.items():
-            name, template = self.templates[number]
+            name, template, telling = self.templates[number]
+            if len(shifts) < len(template) // WORDS_PER_HIT:
+                continue
             last = None
-            for shift in sorted(shifts):
+            for shift in sorted(set(shifts)):
                 if last is not None and shift - last <= BAND // 2:
                     continue
                 last = shift
                 matched, first, end = align(words, template, shift)
-                if matched >= COVERAGE * len(template):
+                if matched >= COVERAGE * len(template) and all(_holds(words[first : end + 1], phrase) for phrase in telling):
                     found.append((matched, matched / len(template), first, end, name))
         if not found:
             return []
@@ -111,7 +129,7 @@ class TemplateIndex:
         return results
 
 
-def _scan(templates: tuple[tuple[str, str], ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scan(templates: tuple[Template, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(templates)
         for batch in batches:
@@ -130,11 +148,12 @@ def _scan(templates: tuple[tuple[str, str], ...]) -> Callable[[Iterator[pa.Recor
     return scan
 
 
-def license_notices(documents: DataFrame, templates: tuple[tuple[str, str], ...] = LICENSES) -> DataFrame:
+def license_notices(documents: DataFrame, templates: tuple[Template, ...] = LICENSES) -> DataFrame:
     """License notices found in whole texts.
 
     Returns one row per notice: ``doc_id``, ``license``, ``coverage`` (share of
-    the template's words found in order), ``matched_words``, ``start`` and
+    the template's words found in order; the phrases that tell licenses, versions
+    and variants apart must all be there), ``matched_words``, ``start`` and
     ``end`` (characters of the text). Case and punctuation do not matter. Where
     notices overlap, the one that explains most words is reported. Null and
     empty texts have none; repeated rows are reported as often as they occur.

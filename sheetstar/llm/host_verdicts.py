@@ -1,9 +1,11 @@
 """Allow or block web pages by host rules, and by trust that spreads over links.
 
-Rules decide where they fit. For all other pages the host decides: trust starts
-at hosts with allowed pages and follows links, distrust starts at hosts with
-blocked pages and follows links backwards. A host gets the damped mean of the
-hosts that pass a score to it, so how many others get one makes no difference.
+Rules decide where they fit. For all other pages the host decides, by two
+personalised PageRanks over the links between hosts: trust restarts at hosts with
+allowed pages and follows links, distrust restarts at hosts that are mostly
+blocked and follows links backwards. A host is blocked if it has more distrust
+than trust. Links to neutral hosts take nothing away from either, and it makes no
+difference to an untrusted host how many others link to the same blocked one.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ DAMPING = 0.8
 #: What is still on its way after so many steps is under a hundredth of a seed.
 STEPS = 21
 STEPS_PER_TABLE = 7
-BLOCK_AT = 0.3
+#: A host of which more than this share is blocked is distrusted. Below, the rules only mean a part of it.
+MOSTLY = 0.5
 
 _LINK = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?(//[^/?#"'\s<>][^"'\s<>]*)"""
 
@@ -69,13 +72,14 @@ def _by_rule(pages: DataFrame, rules: tuple[HostRule, ...]) -> DataFrame:
 
 
 def _seeds(addresses: DataFrame) -> DataFrame:
-    """Shares of each host's rows that the rules allow and block."""
-    return addresses.filter("host <> ''").groupBy("host").agg(
-        *[
-            F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0)).alias(name)
-            for verdict, name in (("allow", "trusted"), ("block", "distrusted"))
-        ]
-    )
+    """Where trust and distrust restart: the share of each host's rows that the rules allow, or block if most are."""
+
+    def share(verdict: str) -> Column:
+        return F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
+
+    shares = addresses.filter("host <> ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked"))
+    distrusted = F.when(F.col("blocked") > MOSTLY, F.col("blocked")).otherwise(0.0)
+    return shares.select("host", "trusted", distrusted.alias("distrusted"))
 
 
 def host_links(pages: DataFrame, rules: tuple[HostRule, ...]) -> DataFrame:
@@ -100,27 +104,29 @@ def host_edges(links: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Trust and distrust of every host, between 0 and 1.
+    """Trust and distrust of every host by personalised PageRank.
 
-    ``seeds`` has ``host``, ``trusted`` and ``distrusted`` (shares between 0
-    and 1). A host has at least its seed; the rest follows the mean trust of the
-    hosts that link to it, and the mean distrust of those it links to. Both
-    scores advance in one loop: a row of the walk says which score it carries.
+    ``seeds`` has ``host``, ``trusted`` and ``distrusted`` (restart weights
+    between 0 and 1). A host passes ``DAMPING`` of its trust on in equal parts
+    to the hosts that it links to, and of its distrust to those that link to it;
+    what has nowhere to go is lost. Both scores advance in one loop: a row of the
+    walk says which score it carries.
     """
     walks = edges.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to")).unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"))
     )
+    ways = walks.groupBy("kind", "host").agg(F.count("*").alias("ways"))
     scores = seeds.select(
         "host",
         F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "distrusted")).alias("kind", "seed"),
     )
     walks = written(walks, "walks")
-    scores = scores.withColumn("score", F.col("seed"))
+    scores = written(scores.join(ways, ["kind", "host"], "left").withColumn("score", F.col("seed")), "scores")
     for step in range(1, STEPS + 1):
-        passed = walks.join(scores, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
-        passed = passed.agg(F.avg("score").alias("passed"))
-        reached = F.col("seed") + (1 - F.col("seed")) * DAMPING * F.coalesce("passed", F.lit(0.0))
-        scores = scores.join(passed, ["kind", "host"], "left").select("kind", "host", "seed", reached.alias("score"))
+        passed = walks.join(scores.filter("score > 0"), ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
+        passed = passed.agg(F.sum(F.col("score") / F.col("ways")).alias("passed"))
+        reached = (1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("passed", F.lit(0.0))
+        scores = scores.join(passed, ["kind", "host"], "left").select("kind", "host", "seed", "ways", reached.alias("score"))
         if step % STEPS_PER_TABLE == 0:
             scores = written(scores, "scores")
     return scores.groupBy("host").agg(
@@ -134,8 +140,9 @@ def judge_pages(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFr
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits,
     else null), ``verdict`` (allow or block: the rule's, else the host's),
     ``trust`` and ``distrust`` of the host. A host is blocked where its
-    distrust reaches ``BLOCK_AT`` and exceeds its trust. A page without a host
-    has nothing against it and is allowed. Repeated rows are judged alike.
+    distrust exceeds its trust. A page without a host has nothing against it and
+    is allowed. An address that ends with its host, without a path, counts as
+    that host's front page for the rules. Repeated rows are judged alike.
     """
     judged = _by_rule(pages.select("page_id", "url", "html"), rules)
     links = written(host_links(judged.filter("html IS NOT NULL AND host <> ''"), rules), "links")
@@ -144,7 +151,7 @@ def judge_pages(pages: DataFrame, rules: tuple[HostRule, ...] = RULES) -> DataFr
     linked = _seeds(links).join(crawled, "host", "left_anti")
     seeds = written(crawled.unionByName(linked), "hosts")
     scores = spread(seeds, host_edges(links, seeds))
-    by_host = F.when((F.col("distrust") >= BLOCK_AT) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")
+    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "trust", "distrust"
     )

@@ -154,6 +154,9 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item, all columns kept."""
+    """``documents`` without those that hold a benchmark item, all columns kept.
+
+    Null and empty texts hold none and stay, as do rows without ``doc_id``. Rows that repeat an id go together.
+    """
     leaks = written(contained_items(documents, benchmark).select("doc_id").distinct(), "contaminated")
     return without_keys(documents, leaks)

@@ -269,6 +269,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, all columns kept."""
+    """``documents`` with one document of each near-duplicate group, all columns kept.
+
+    Null and empty texts are in no group and stay, as do rows without ``doc_id``
+    and all rows that repeat an id that is kept.
+    """
     dropped = near_duplicates(documents).filter(~F.col("kept")).select("doc_id").distinct()
     return without_keys(documents, written(dropped, "near-duplicates"))

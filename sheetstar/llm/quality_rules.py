@@ -172,6 +172,11 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def passing(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``documents`` whose text passes the ``rules``, all columns as they are."""
+    """The rows of ``documents`` whose text passes the ``rules``, all columns as they are.
+
+    Null and empty texts fail. Repeated rows are judged alike, each by itself. The
+    stop-word rule only knows the languages of ``STOP_WORDS``: leave it out of
+    ``rules`` for others, or their clean texts fail.
+    """
     judged = _judged(documents.select(F.struct("*").alias("row"), measures(F.col("text")).alias("m")), rules)
     return judged.filter("kept").select("row.*")

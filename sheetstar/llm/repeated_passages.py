@@ -97,7 +97,10 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
 
 def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``documents`` with every repeated passage cut out of ``text``; all other columns stay as they are."""
+    """``documents`` with every repeated passage cut out of ``text``; all other columns stay as they are.
+
+    Null and empty texts, and rows without ``doc_id``, stay. Rows that repeat a ``doc_id`` should have the same text.
+    """
     spans = repeated_passages(documents, min_words).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__spans")
     )

@@ -1,4 +1,9 @@
-"""Turn raw documents into packed training sequences, one written stage at a time."""
+"""Turn raw documents into packed training sequences, one written stage at a time.
+
+Null and empty texts fail the quality rules and go no further. Rows that repeat a
+``doc_id`` are treated alike by every stage. Columns that a stage does not know are
+passed on, up to the last stage, and an empty table gives no sequences.
+"""
 
 from __future__ import annotations
 

@@ -20,7 +20,7 @@ from sheetstar.settings import DEFAULT
 from sheetstar.sources.scratch import written
 from sheetstar.sources.sinks import Lake
 from sheetstar.sources.tables import Sources
-from sheetstar.streaming.upsert import upsert_landed_workbooks
+from sheetstar.streaming.upsert import merge_workbooks
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -367,9 +367,8 @@ def approx_instalment_value_quantiles(spark: SparkSession, source_dir: str) -> D
 
 # quality
 def sheet_layout_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Layout check of every landed sheet file."""
-    S = Sources(spark, source_dir)
-    return quality.sheet_layout_validation(S.revenue_cells, S.expense_cells, S.target_cells)
+    """Layout check of every landed sheet file; the invalid ones are written to the quarantine table."""
+    return refresh.run_layout_validation(spark, source_dir, lake_root(spark, source_dir))
 
 
 def landing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -511,11 +510,11 @@ def layer_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # incremental
 def incremental_workbook_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every landed sales workbook into the bronze instalment table,
-    replacing earlier landings of the same file; returns the merged table."""
+    """Merge every landed sales workbook into the bronze instalment table, from
+    which the silver layer is built, replacing earlier landings of the same
+    file; returns the merged table."""
     S = Sources(spark, source_dir)
-    target = f"{lake_root(spark, source_dir)}/incremental/b_vendas_clientes_consigcar"
-    return upsert_landed_workbooks(spark, S.landing_log, S.instalment_rows, target)
+    return merge_workbooks(Lake(spark, lake_root(spark, source_dir)), S.landing_log, S.instalment_rows)
 
 
 def raw_sheet_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

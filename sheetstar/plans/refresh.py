@@ -72,6 +72,15 @@ def run_quality_table(spark: SparkSession, source_dir: str, lake_dir: str, table
     return stored
 
 
+def run_layout_validation(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
+    """Check the layout of every sheet file, publish the list of invalid ones, and return all with their verdict."""
+    lake, sources = Lake(spark, lake_dir), Sources(spark, source_dir)
+    checked = sheet_layout_validation(sources.revenue_cells, sources.expense_cells, sources.target_cells)
+    lake.write(QUALITY, LAYOUT_QUARANTINE_TABLE, checked.filter(~F.col("valido")))
+    lake.publish()
+    return checked
+
+
 def refresh_bronze(layers: Layers, lake: Lake, loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
     """Write the nine bronze tables (with one load time per run and Parquet
     copies of the sheet tables) and return them as stored."""
@@ -104,7 +113,8 @@ def bronze_frames(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "bronze_processor_forecast": plain(bronze.PROCESSOR_FORECAST_TABLE),
         "bronze_expenses": plain(bronze.CASH_EXPENSES_TABLE).unionByName(plain(bronze.INSTALMENT_EXPENSES_TABLE)),
         "bronze_targets": plain(bronze.TARGETS_TABLE),
-        "bronze_instalment_sales": plain(bronze.INSTALMENT_SALES_TABLE),
+        # Merged workbooks leave a row without a line number for a file that landed again empty.
+        "bronze_instalment_sales": plain(bronze.INSTALMENT_SALES_TABLE).filter("linha IS NOT NULL"),
         "bronze_budget": plain(bronze.BUDGET_TABLE),
     }
 

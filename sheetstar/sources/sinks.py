@@ -65,6 +65,10 @@ class Lake:
             overwrite_table(stored, self._at(f"execucoes/{self._run}/copias/{layer}/{table}"), "parquet")
         return stored
 
+    def adopt(self, layer: str, table: str, place: str) -> None:
+        """Take a table that another job keeps at ``place`` under the root as this one, from the next ``publish`` on."""
+        self._written[layer, table] = place
+
     def publish(self) -> None:
         """Let readers see all tables written so far, in one step."""
         rows = [(layer, table, place) for (layer, table), place in self._written.items()]

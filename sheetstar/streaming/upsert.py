@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sheetstar.plans.bronze import instalment_sales
+from sheetstar.plans.bronze import INSTALMENT_SALES_TABLE, instalment_sales
+from sheetstar.sources.sinks import Lake
 
 WORKBOOK_KIND = "vendas_consig"
 _COLUMNS = [
@@ -99,3 +100,13 @@ def upsert_landed_workbooks(
         empty = instalment_sales(workbook_rows.limit(0)).join(latest.limit(0), "arquivo")
         return empty.select(*_COLUMNS)
     return stored.filter("linha IS NOT NULL").withColumn("arquivo", F.col("arquivo").cast("string")).select(*_COLUMNS)
+
+
+def merge_workbooks(lake: Lake, landing_log: DataFrame, workbook_rows: DataFrame) -> DataFrame:
+    """Merge pending landings and publish the result as the lake's bronze instalment table."""
+    place = f"incremental/{INSTALMENT_SALES_TABLE}"
+    merged = upsert_landed_workbooks(lake.spark, landing_log, workbook_rows, f"{lake.root.rstrip('/')}/{place}")
+    if _read_or_none(lake.spark, f"{lake.root.rstrip('/')}/{place}") is not None:
+        lake.adopt("bronze", INSTALMENT_SALES_TABLE, place)
+        lake.publish()
+    return merged

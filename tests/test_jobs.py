@@ -14,7 +14,8 @@ from sheetstar.plans import silver
 from sheetstar.plans.layers import Layers
 from sheetstar.settings import Settings
 from sheetstar.sources.sinks import Lake
-from sheetstar.streaming.upsert import upsert_landed_workbooks
+from sheetstar.session import lake_root
+from sheetstar.streaming.upsert import merge_workbooks, upsert_landed_workbooks
 
 
 def test_daily_refresh_counts_and_rerun(spark):
@@ -182,6 +183,8 @@ def test_upsert_clears_a_file_that_lands_again_empty(spark):
 def test_marts_do_not_read_comments(spark):
     plan = jobs.monthly_pnl_instalment(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "valor_parcela_num" in plan and "comentarios" not in plan
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "valor_parcela_num" in line]
+    assert len(scans) == 1, "the sales are read once"
 
 
 def test_silver_refresh_follows_the_landed_rows(spark):
@@ -245,3 +248,24 @@ def test_calendar_speaks_portuguese(spark):
         ("março", "sábado"),
         ("março", "segunda-feira"),
     ]
+
+
+def test_merged_workbooks_reach_the_silver_fact(spark):
+    source, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="lake-")
+    log = spark.read.parquet(f"{source}/landing_log.parquet")
+    rows = spark.read.parquet(f"{source}/instalment_sales_rows.parquet")
+    refresh.run_bronze(spark, source, root)
+    file = log.filter("tipo = 'vendas_consig'").first().arquivo
+    # Made up for the test: one file lands again with a single row.
+    corrected = rows.filter((F.col("arquivo") != file) | (F.col("linha") == 2))
+    merged = merge_workbooks(Lake(spark, root), log, corrected)
+    refresh.run_silver(spark, source, root)
+    fact = Lake(spark, root).read("silver", "s_fato_vendas_consigcar")
+    assert fact.count() == merged.count() == corrected.select("arquivo", "linha").distinct().count()
+
+
+def test_invalid_layouts_are_quarantined(spark):
+    source = data_dir("odd")
+    found = jobs.sheet_layout_validation(spark, source).filter("NOT valido").collect()
+    stored = Lake(spark, lake_root(spark, source)).read("qualidade", "q_arquivos_invalidos").collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, found))

@@ -1,54 +1,89 @@
 """Passages that documents share, found by hashing small text units.
 
-Each line is cut into sentences. Normalised sentences are hashed and grouped
-over the whole corpus; the earliest occurrence stays and later ones are
-repeats. Neighbouring repeats join to passages, and passages long enough to
-matter are reported with their place in the original text.
+A text's units are its sentences, and runs of ``RUN_WORDS`` words picked by their
+content, which find passages that begin and end inside other sentences. Unit
+hashes are grouped over the whole corpus; the earliest occurrence stays and later
+ones are repeats. Repeats that touch join to passages, and passages long enough
+to matter are reported with their place in the original text.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sheetstar.llm.words import WordHashes
 from sheetstar.sources.scratch import written
 
-#: A passage of fifty words keeps about half of them when its first and last sentence are cut.
 MIN_WORDS = 25
-
-_UNIT = re.compile(r"[^.!?\n]+[.!?]*")
+RUN_WORDS = 16
+#: Of so many runs in a row at least one is a unit, so a shared passage loses fewer words than this at either end.
+PICK_FROM = 12
+
+_BASE = 0x9E3779B97F4A7C15
+_UNITS = pa.schema(
+    {"doc_id": pa.int64(), "digest": pa.int64(), "word": pa.int32(), "words": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+)
+
+
+def _word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First character of each word, the one after its last, and whether a sentence or line ends with it."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    in_word = np.concatenate([[False], (chars != 32) & ((chars < 9) | (chars > 13)), [False]])
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    line = np.cumsum(chars == 10)[starts]
+    return starts, ends, np.isin(chars[ends - 1], [ord(mark) for mark in ".!?"]) | (np.append(line[1:], -1) != line)
+
+
+def _run_hashes(words: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One hash for each run of words from ``first`` up to ``after``, the same wherever the run stands."""
+
+    def powers(base: int) -> np.ndarray:
+        return np.cumprod(np.append(np.uint64(1), np.full(len(words), base, dtype=np.uint64)))
+
+    sums = np.append(np.uint64(0), np.cumsum(words * powers(_BASE)[:-1]))
+    mixed = (sums[after] - sums[first]) * powers(pow(_BASE, -1, 1 << 64))[first]
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(_BASE)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def _units_of(words: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and word after the last of each unit."""
+    after = np.flatnonzero(closes) + 1
+    first = np.append(0, after[:-1])
+    digests = _run_hashes(words, first, after)
+    runs = np.arange(len(words) - RUN_WORDS + 1)
+    if len(runs):
+        hashes = _run_hashes(words, runs, runs + RUN_WORDS)
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, min(PICK_FROM, len(hashes)))
+        picked = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        digests = np.append(digests, hashes[picked])
+        first, after = np.append(first, picked), np.append(after, picked + RUN_WORDS)
+    return digests, first, after
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
     for batch in batches:
-        ids, digests, sizes, units, starts, ends, counts = ([] for _ in range(7))
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            unit = 0
-            for match in _UNIT.finditer(text.as_py() or ""):
-                words = match.group().lower().split()
-                if not words:
-                    continue
-                content = " ".join(words)
-                ids.append(doc_id)
-                digests.append(xxhash.xxh3_64_intdigest(content.encode("utf-8", "replace")) - (1 << 63))
-                sizes.append(len(content))
-                units.append(unit)
-                starts.append(match.start())
-                ends.append(match.end())
-                counts.append(len(words))
-                unit += 1
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
-        columns = (ids, digests, sizes, units, starts, ends, counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)],
-            ["doc_id", "digest", "size", "unit", "start", "end", "words"],
-        )
+        for doc_id, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            text = content.as_py()
+            words = hashes.of(text)
+            if not len(words):
+                continue
+            starts, ends, closes = _word_places(text)
+            digests, first, after = _units_of(words, closes)
+            columns = (np.full(len(first), doc_id), digests.view(np.int64), first, after - first, starts[first], ends[after - 1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values.astype(kind.to_pandas_dtype())) for values, kind in zip(columns, _UNITS.types, strict=True)],
+                schema=_UNITS,
+            )
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -58,41 +93,43 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     repeated passage of at least ``min_words`` words: ``doc_id``, ``start`` and
     ``end`` (characters of the original text), ``n_words``, and
     ``first_doc_id`` (document of the earliest occurrence of its first
-    sentence). Case and white space do not matter.
+    unit). The case of A to Z and white space do not matter.
+
+    Whole shared sentences are reported to their ends. Where a passage begins or
+    ends inside a sentence, up to 11 words there may be left out, so every shared
+    passage of ``min_words`` + 22 words is found, and shorter ones often.
 
     Null and empty texts have no passages, rows without ``doc_id`` cannot be
     ranked and are left out, and rows that repeat a ``doc_id`` with its text
     count as one.
     """
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    units = texts.mapInArrow(
-        _units, "doc_id long, digest long, size int, unit int, start int, end int, words int"
-    )
+    units = texts.mapInArrow(_units, "doc_id long, digest long, word int, words int, start int, end int")
     shared = (
-        units.groupBy("digest", "size")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "unit")).alias("first"))
+        units.groupBy("digest")
+        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
         .filter("n > 1")
-        .select("digest", "size", F.col("first.doc_id").alias("first_doc_id"), F.col("first.unit").alias("first_unit"))
+        .select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.word").alias("first_word"))
     )
-    # A written table lets the planner broadcast it if small, and else split the rows of a very common sentence.
-    later = (
-        units.join(written(shared, "shared-sentences"), ["digest", "size"])
-        .filter("doc_id > first_doc_id OR unit > first_unit")
-        .groupBy("doc_id", "unit")
-        .agg(*[F.min(name).alias(name) for name in ("start", "end", "words", "first_doc_id")])
+    # A written table lets the planner broadcast it if small, and else split the rows of a very common unit.
+    # A repeat that overlaps its own first occurrence would take words from it.
+    later = units.join(written(shared, "shared-units"), "digest").filter(
+        "doc_id > first_doc_id OR word >= first_word + words"
     )
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
+    in_order = Window.partitionBy("doc_id").orderBy("word", "words")
+    reached = F.max(F.col("word") + F.col("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        later.withColumn("run", run)
-        .groupBy("doc_id", "run")
+        later.withColumn("begins", F.coalesce(F.col("word") > reached, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "passage")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("words").alias("n_words"),
-            F.min_by("first_doc_id", "unit").alias("first_doc_id"),
+            (F.max(F.col("word") + F.col("words")) - F.min("word")).cast("long").alias("n_words"),
+            F.min_by("first_doc_id", F.struct("word", "first_doc_id")).alias("first_doc_id"),
         )
         .filter(F.col("n_words") >= min_words)
-        .drop("run")
+        .drop("passage")
     )
 
 

@@ -177,6 +177,35 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert rest[0] == texts[0] and rest[9] is None and passage not in rest[2] and own[2] in rest[2]
 
 
+def test_passages_inside_other_sentences_repeat(spark):
+    unbroken, with_end = prose(300, 50).replace(".", ""), f"{prose(301, 30).replace('.', '')}. {prose(302, 20).replace('.', '')}"
+    rows = [(2 * k + d, f"{prose(10 * k + d, 40)} so {p} and {prose(90 + 10 * k + d, 40)}") for k, p in enumerate([unbroken, with_end]) for d in (0, 1)]
+    rows += [(8, prose(400, 24)), (9, prose(400, 24)), (10, prose(401, 25)), (11, prose(401, 25)), (12, "la " * 500)]
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sorted(found) == [1, 3, 11, 12]
+    for doc_id, passage in ((1, unbroken), (3, with_end)):
+        span = dict(rows)[doc_id][found[doc_id].start : found[doc_id].end]
+        assert span in passage and len(span.split()) == found[doc_id].n_words >= 28
+
+
+def test_repeated_passages_equal_brute_force(documents, texts):
+    """Every run of 47 shared words holds a reported part, and every reported word lies in a run found elsewhere."""
+    words = {i: [m[0].lower() for m in WORD.finditer(text or "")] for i, text in dict(texts).items()}
+    first = {}
+    for i in sorted(words):
+        for k in range(len(words[i]) - 46):
+            first.setdefault(tuple(words[i][k : k + 47]), i)
+    want = {i for i, own in words.items() for k in range(len(own) - 46) if first[tuple(own[k : k + 47])] < i}
+    found = repeated_passages(documents).collect()
+    assert want <= {r.doc_id for r in found} and want
+    joined = {i: f" {' '.join(own)} " for i, own in words.items()}
+    for r in found:
+        part = dict(texts)[r.doc_id][r.start : r.end].lower().split()
+        assert len(part) == r.n_words >= 25
+        if r.first_doc_id != r.doc_id:
+            assert f" {' '.join(part[:5])}" in joined[r.first_doc_id]
+
+
 def test_recurring_lines_generalise_variable_fields(spark):
     def page(k):
         return "\n".join([prose(k, 30), f"Posted by reader {prose(k + 500, 1)} on day {k} of the year", prose(k + 900, 30)])

@@ -64,6 +64,10 @@ def _units_of(words: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.nda
         hashes = _run_hashes(words, runs, runs + RUN_WORDS)
         windows = np.lib.stride_tricks.sliding_window_view(hashes, min(PICK_FROM, len(hashes)))
         picked = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        # A phrase said over and over repeats itself and not a passage: of its equal runs only the first is a unit.
+        alike = np.lexsort((picked, hashes[picked]))
+        again = (np.diff(hashes[picked][alike]) == 0) & (np.diff(picked[alike]) <= RUN_WORDS)
+        picked = np.delete(picked, alike[1:][again])
         digests = np.append(digests, hashes[picked])
         first, after = np.append(first, picked), np.append(after, picked + RUN_WORDS)
     return digests, first, after
@@ -97,7 +101,8 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Whole shared sentences are reported to their ends. Where a passage begins or
     ends inside a sentence, up to 11 words there may be left out, so every shared
-    passage of ``min_words`` + 22 words is found, and shorter ones often.
+    passage of ``min_words`` + 22 words is found, and shorter ones often. A word or
+    short phrase said over and over is no passage.
 
     Null and empty texts have no passages, rows without ``doc_id`` cannot be
     ranked and are left out, and rows that repeat a ``doc_id`` with its text

@@ -180,9 +180,9 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
 def test_passages_inside_other_sentences_repeat(spark):
     unbroken, with_end = prose(300, 50).replace(".", ""), f"{prose(301, 30).replace('.', '')}. {prose(302, 20).replace('.', '')}"
     rows = [(2 * k + d, f"{prose(10 * k + d, 40)} so {p} and {prose(90 + 10 * k + d, 40)}") for k, p in enumerate([unbroken, with_end]) for d in (0, 1)]
-    rows += [(8, prose(400, 24)), (9, prose(400, 24)), (10, prose(401, 25)), (11, prose(401, 25)), (12, "la " * 500)]
+    rows += [(8, prose(400, 24)), (9, prose(400, 24)), (10, prose(401, 25)), (11, prose(401, 25)), (12, "la " * 500), (13, "la " * 500 + "so")]
     found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert sorted(found) == [1, 3, 11, 12]
+    assert sorted(found) == [1, 3, 11]
     for doc_id, passage in ((1, unbroken), (3, with_end)):
         span = dict(rows)[doc_id][found[doc_id].start : found[doc_id].end]
         assert span in passage and len(span.split()) == found[doc_id].n_words >= 28

@@ -37,8 +37,8 @@ def _word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     in_word = np.concatenate([[False], (chars != 32) & ((chars < 9) | (chars > 13)), [False]])
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    line = np.cumsum(chars == 10)[starts]
-    return starts, ends, np.isin(chars[ends - 1], [ord(mark) for mark in ".!?"]) | (np.append(line[1:], -1) != line)
+    line, last = np.cumsum(chars == 10)[starts], chars[ends - 1]
+    return starts, ends, (last == ord(".")) | (last == ord("!")) | (last == ord("?")) | (np.append(line[1:], -1) != line)
 
 
 def _run_hashes(words: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -54,28 +54,43 @@ def _run_hashes(words: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.n
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest of every ``size`` neighbouring values."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = best(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def _picked(hashes: np.ndarray) -> np.ndarray:
+    """Places whose hash is the least of ``PICK_FROM`` neighbours, in at least one way to choose these around it."""
+    size = min(PICK_FROM, len(hashes))
+    edge = np.zeros(size - 1, dtype=np.uint64)
+    least = np.concatenate([edge, _sliding(np.minimum, hashes, size), edge])
+    picked = np.flatnonzero(_sliding(np.maximum, least, size) == hashes)
+    # A phrase said over and over repeats itself and not a passage: of its equal runs only the first is a unit.
+    return picked[np.append(True, np.diff(hashes[picked]) != 0)]
+
+
 def _units_of(words: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and word after the last of each unit."""
     after = np.flatnonzero(closes) + 1
     first = np.append(0, after[:-1])
-    digests = _run_hashes(words, first, after)
     runs = np.arange(len(words) - RUN_WORDS + 1)
-    if len(runs):
-        hashes = _run_hashes(words, runs, runs + RUN_WORDS)
-        windows = np.lib.stride_tricks.sliding_window_view(hashes, min(PICK_FROM, len(hashes)))
-        picked = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-        # A phrase said over and over repeats itself and not a passage: of its equal runs only the first is a unit.
-        alike = np.lexsort((picked, hashes[picked]))
-        again = (np.diff(hashes[picked][alike]) == 0) & (np.diff(picked[alike]) <= RUN_WORDS)
-        picked = np.delete(picked, alike[1:][again])
-        digests = np.append(digests, hashes[picked])
-        first, after = np.append(first, picked), np.append(after, picked + RUN_WORDS)
-    return digests, first, after
+    hashes = _run_hashes(words, np.append(first, runs), np.append(after, runs + RUN_WORDS))
+    if not len(runs):
+        return hashes, first, after
+    picked = _picked(hashes[len(first) :])
+    digests = np.append(hashes[: len(first)], hashes[len(first) :][picked])
+    return digests, np.append(first, picked), np.append(after, picked + RUN_WORDS)
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
+        found = []
         for doc_id, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             text = content.as_py()
             words = hashes.of(text)
@@ -83,7 +98,9 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             starts, ends, closes = _word_places(text)
             digests, first, after = _units_of(words, closes)
-            columns = (np.full(len(first), doc_id), digests.view(np.int64), first, after - first, starts[first], ends[after - 1])
+            found.append((np.full(len(first), doc_id), digests.view(np.int64), first, after - first, starts[first], ends[after - 1]))
+        if found:
+            columns = map(np.concatenate, zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values.astype(kind.to_pandas_dtype())) for values, kind in zip(columns, _UNITS.types, strict=True)],
                 schema=_UNITS,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetstar.plans import catalog, landing, outlook, quality, refresh, reports, silver
+from sheetstar.plans import catalog, landing, onboarding, outlook, quality, refresh, reports, silver
 from sheetstar.plans.layers import Layers
 from sheetstar.session import lake_root
 from sheetstar.settings import DEFAULT
@@ -522,6 +522,17 @@ def raw_sheet_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.ingest_sheets(Lake(spark, lake_root(spark, source_dir)), Sources(spark, source_dir).landed_csv_files)
 
 
+def raw_workbook_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the landed XLSX sales workbooks into instalment sales rows; returns them."""
+    S = Sources(spark, source_dir)
+    return onboarding.ingest_workbooks(Lake(spark, lake_root(spark, source_dir)), S.landed_workbooks)
+
+
+def branch_onboarding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the raw files of new branches to the loaded data; returns the consolidated monthly result."""
+    return onboarding.onboard(Lake(spark, lake_root(spark, source_dir)), Sources(spark, source_dir))
+
+
 def incremental_sheet_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take the landed CSV exports on into the cash unit's monthly result.
 

@@ -20,6 +20,7 @@ BUDGET_ROWS = "budget_rows"
 LANDING_LOG = "landing_log"
 BUDGET_ACCOUNTS = "budget_accounts"
 LANDED_CSV_FILES = "landed_csv_files"
+LANDED_WORKBOOKS = "landed_workbooks"
 
 SOURCE_TABLES = (REVENUE_CELLS, EXPENSE_CELLS, TARGET_CELLS, INSTALMENT_ROWS, BUDGET_ROWS, LANDING_LOG)
 
@@ -52,6 +53,15 @@ class Sources:
         kept = {name: self.table(name).join(files.select("arquivo"), "arquivo", "left_semi") for name in tables}
         return Sources(self.spark, self.source_dir, kept)
 
+    def with_files(self, new: dict[str, DataFrame]) -> Sources:
+        """The same sources with the rows of ``new`` (by table name) added; they replace all rows of their files."""
+
+        def joined(name: str, rows: DataFrame) -> DataFrame:
+            others = self.table(name).join(rows.select("arquivo").distinct(), "arquivo", "left_anti")
+            return others.unionByName(rows)
+
+        return Sources(self.spark, self.source_dir, self._cache | {name: joined(name, rows) for name, rows in new.items()})
+
     @property
     def revenue_cells(self) -> DataFrame:
         return self.table(REVENUE_CELLS)
@@ -83,3 +93,7 @@ class Sources:
     @property
     def landed_csv_files(self) -> DataFrame:
         return self.table(LANDED_CSV_FILES)
+
+    @property
+    def landed_workbooks(self) -> DataFrame:
+        return self.table(LANDED_WORKBOOKS)

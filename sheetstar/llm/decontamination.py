@@ -9,7 +9,7 @@ on the full shingle sets of item and document.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ PASS_CHARS = 32_000_000
 _FACTORS = np.random.default_rng(3).integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
 _FILTER_BITS = 22
 _BLOCK = 1 << 15
+#: Items of fewer shingles are only contained if all their shingles are, so any one of them finds them.
 _SMALLEST = 4
 
 
@@ -36,18 +37,30 @@ def _minima(found: np.ndarray) -> np.ndarray:
     return _FACTORS[:, None] * (found >> np.uint64(32)).astype(np.uint32)[None, :]
 
 
+def _seen(values: Iterable[int]) -> np.ndarray:
+    """A table that tells by their lowest bits which hashes cannot be among ``values``."""
+    seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
+    seen[np.fromiter(values, dtype=np.uint64) & np.uint64((1 << _FILTER_BITS) - 1)] = True
+    return seen
+
+
 class ItemIndex:
-    """Benchmark items by size class, with the minima of each item's shingles."""
+    """Benchmark items by size class, with the minima of each item's shingles; the shortest by a whole shingle."""
 
     def __init__(self, items: list[tuple[int, str]]):
         hashes = WordHashes()
         self.items: list[tuple[int, np.ndarray]] = []
         by_class: dict[int, dict[int, list[int]]] = {}
+        self._short: dict[int, list[int]] = {}
         for item_id, text in items:
             words = hashes.of(text)
             if len(words) < SHINGLE_WORDS:
                 continue
             found = np.unique(shingles(words))
+            if len(found) < _SMALLEST:
+                self._short.setdefault(int(found[0]), []).append(len(self.items))
+                self.items.append((item_id, found))
+                continue
             step = _SMALLEST
             while 2 * step < len(found):
                 step *= 2
@@ -55,19 +68,20 @@ class ItemIndex:
             for value in _keys(_minima(found).min(axis=1)[:, None]).ravel().tolist():
                 owners.setdefault(value, []).append(len(self.items))
             self.items.append((item_id, found))
-        self._classes = []
-        for step, owners in sorted(by_class.items()):
-            seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-            seen[np.fromiter(owners, dtype=np.uint64) & np.uint64((1 << _FILTER_BITS) - 1)] = True
-            self._classes.append((step, owners, seen))
+        self._classes = [(step, owners, _seen(owners)) for step, owners in sorted(by_class.items())]
+        self._short_seen = _seen(self._short)
 
     def search(self, words: np.ndarray) -> list[tuple[int, int, int]]:
         """(item_id, shingles of the item, shingles shared) for each item contained in the text."""
-        if len(words) < SHINGLE_WORDS or not self._classes:
+        if len(words) < SHINGLE_WORDS or not self.items:
             return []
         found = shingles(words)
         candidates: set[int] = set()
-        overlap = 4 * self._classes[-1][0]
+        if self._short:
+            maybe = self._short_seen[found & np.uint64((1 << _FILTER_BITS) - 1)]
+            for value in np.unique(found[maybe]).tolist():
+                candidates.update(self._short.get(value, ()))
+        overlap = 4 * self._classes[-1][0] if self._classes else 0
         for at in range(0, len(found), _BLOCK):
             self._candidates(found[at : at + _BLOCK + overlap], candidates)
         if not candidates:

@@ -164,6 +164,16 @@ def test_benchmark_items_inside_documents(spark, documents, texts):
     assert contained_items(documents, benchmark.limit(0)).isEmpty()
 
 
+def test_shortest_benchmark_items_are_found_wherever_they_stand(spark):
+    items = [(k, prose(800 + k, 5 + k)) for k in range(3)]
+    rows = [(k, f"{prose(k, 20 + k % 60)} {items[k % 3][1]} {prose(3000 + k, 30)}") for k in range(600)]
+    rows += [(1000 + k, f"{prose(k, 30)} {' '.join(items[k][1].split()[1:])} {prose(k + 9, 30)}") for k in range(3)]
+    found = contained_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k % 3) for k in range(600)}
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     passage = ". ".join(prose(k, 12).replace(".", "") for k in range(5)) + "."
     own = [prose(50 + k, 40) for k in range(4)]

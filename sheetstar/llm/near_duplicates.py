@@ -117,7 +117,8 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for key, left, right in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
             a, b = left.values, right.values
-            (x, y), (m, n) = ((v.field(k).to_numpy() for v in (a, b)) for k in ("component", "n"))
+            x, y = a.field("component").to_numpy(), b.field("component").to_numpy()
+            m, n = a.field("n").to_numpy(), b.field("n").to_numpy()
             open_pairs = (x[:, None] != y) & (np.minimum(m[:, None], n) >= SIMILARITY * np.maximum(m[:, None], n))
             i, j = np.nonzero(open_pairs)
             (indexed, sketch), (others, other_sketch) = _parts(a.field("signature")), _parts(b.field("signature"))

@@ -1,6 +1,7 @@
 """Operators on documents against brute-force versions over small rows."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -54,6 +55,17 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(i for i, *_, k in want if k)
 
 
+def test_copies_of_one_text_with_different_changes_meet_through_it(spark):
+    words, rows = prose(31, 120).split(), []
+    for k in range(40):
+        changed = random.Random(k).sample(range(5, 115, 5), 3)
+        rows.append((k, " ".join(f"new{k}" if at in changed and k != 20 else word for at, word in enumerate(words))))
+    sets = [_shingles(text) for _, text in rows]
+    assert all(100 * len(sets[20] & s) >= 75 * len(sets[20] | s) for s in sets)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_quality_measures_equal_brute_force(documents, texts):
     want = []
     for i, text in texts:

@@ -273,6 +273,13 @@ def test_ordinary_lines_of_a_large_table_do_not_recur(spark):
     assert {(r.doc_id, r.line_no) for r in found} == {(k, 1) for k in range(10, 40)}
 
 
+def test_the_share_of_all_documents_counts_in_small_tables_too(spark):
+    asked, banner = "What do you want to do now?", "Subscribe to our weekly letter and save"
+    rows = [(k, f"{prose(k, 20)}\n{asked if k < 12 else banner if k < 30 else prose(9000 + k, 9)}") for k in range(1000)]
+    found = recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line_no) for r in found} == {(k, 1) for k in range(12, 30)}
+
+
 def test_lines_differ_by_their_outer_spaces(spark):
     found = judge(spark.createDataFrame([(1, " one\none\ntwo\ntwo ")], "doc_id long, text string"))
     assert found.first().n_dup_lines == 0

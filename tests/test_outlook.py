@@ -1,10 +1,12 @@
 """Hand-worked cases and laws of the outlook reports and of the declared layer tables."""
 
 import datetime as dt
+import random
 import tempfile
 from decimal import Decimal
 
 from compare import data_dir
+import pytest
 from pyspark.sql import functions as F
 
 from sheetstar import jobs
@@ -70,6 +72,45 @@ def test_misspelt_names_find_the_known_one(spark):
     }
 
 
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("crowd", [2, 100])
+def test_corrections_equal_a_comparison_of_all_names(spark, monkeypatch, crowd):
+    monkeypatch.setattr(outlook, "CROWD", crowd)
+    # Names made up for the test, each with copies that miss, repeat or swap characters.
+    rng = random.Random(3)
+    known = ["".join(rng.choice("abcde ") for _ in range(rng.randint(4, 17))).strip() for _ in range(40)]
+    sales = {" ".join(name.split()): rng.randint(2, 6) for name in known}
+    for name in list(sales):
+        for _ in range(4):
+            typed = list(name)
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randrange(len(typed) + 1)
+                typed[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "e"])
+            sales.setdefault(" ".join("".join(typed).split()) or "a", rng.randint(1, 3))
+    expected = {}
+    for name, n in sales.items():
+        near = [(_distance(name, other), -m, other) for other, m in sales.items() if m > n]
+        near = [found for found in near if found[0] <= min(2, len(name) // 5)]
+        expected[name] = (min(near)[2], min(near)[0]) if near else (None, None)
+    rows = spark.createDataFrame([(name,) for name, n in sales.items() for _ in range(n)], "nome string")
+    found = outlook.customer_name_corrections(rows, rows.limit(0)).collect()
+    assert {r.chave: (r.sugestao, r.distancia) for r in found} == expected
+    assert sum(suggestion is not None for suggestion, _ in expected.values()) > 50
+
+
+def test_names_meet_under_few_keys(spark):
+    names = spark.createDataFrame([("maria aparecida sousa",)], "chave string")
+    assert names.select(F.size(outlook._half_keys("chave"))).first()[0] <= 2 * len("maria aparecida sousa")
+
+
 def test_only_changed_tables_are_recreated(spark):
     root = tempfile.mkdtemp(prefix="sheetstar-declared-")
     source, now = Sources(spark, data_dir("sf0.001")), dt.datetime(2026, 1, 5)

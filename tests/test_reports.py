@@ -80,3 +80,18 @@ def test_every_landed_file_is_accounted_for(spark):
         ("new", "metas", 0, 1, 1, "sem registro"),
         ("unused", "metas", 1, 1, 0, "sem uso"),
     ]
+
+
+def test_sales_typed_twice_are_found_without_moving_their_comments(spark, capsys):
+    # The sales are made up for the test.
+    rows = [
+        ("a", 2, "Ana", 1.0, "paid late"), ("a", 5, "Ana", 1.0, "paid late"), ("a", 5, "Ana", 1.0, "paid late"),
+        ("a", 6, None, -0.0, ""), ("a", 7, None, 0.0, ""), ("a", 8, None, 0.0, None), ("a", 9, "", 0.0, None),
+        ("b", 2, "Ana", 1.0, "paid late"), ("b", 2, "Ana", 1.0, "paid late"),
+    ]
+    sales = spark.createDataFrame(rows, "arquivo string, linha int, nome string, valor double, comentarios string")
+    found = quality.duplicate_sale_rows_report(sales)
+    assert sorted(map(tuple, found.collect())) == [("a", [2, 5], 2), ("a", [6, 7], 2)]
+    found.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("comentarios" in line for line in moved)

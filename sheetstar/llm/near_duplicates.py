@@ -44,6 +44,9 @@ _FACTORS = np.random.default_rng(5).integers(0, 2**32, SYMBOLS + SKETCH_SYMBOLS,
 _BYTES = 2 * SYMBOLS + SKETCH_SYMBOLS
 _BLOCK = 2_048
 _BUCKET_BLOCK = 256
+#: Bytes of full shingle sets that are compared with as many others at a time, and shingles in one step of that.
+_BLOCK_BYTES = 4 << 20
+_SHINGLE_BLOCK = 1 << 13
 
 
 def signature(found: np.ndarray) -> bytes:
@@ -109,7 +112,8 @@ def _within_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs between two blocks of one bucket, without members of one component.
+    """The members of two blocks of one bucket that seem close to a member of another
+    component, each next to the first of its close group.
 
     A pair meets in many buckets; only the first of them reports it.
     """
@@ -128,11 +132,22 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(chunk * CHUNK_SYMBOLS + left_out == key % (1 << 16))
             i, j = i[first], j[first]
             near = (sketch[i] != other_sketch[j]).sum(axis=1) <= MAX_SKETCH_DISTANCE
-            ends = np.stack([a.field("node").to_numpy()[i[near]], b.field("node").to_numpy()[j[near]]])
-            found.append(np.unique(np.sort(ends, axis=0), axis=1))
+            found.append(_stars(a.field("node").to_numpy()[i[near]], b.field("node").to_numpy()[j[near]]))
         if found:
             ends = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["src", "dst"])
+
+
+def _stars(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Edges that connect what the pairs (a, b) connect, one per node: each node with the smallest it reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = ends[: len(a)], ends[len(a) :]
+    lowest, before = np.arange(len(nodes)), None
+    while before is None or (lowest != before).any():
+        before = lowest.copy()
+        np.minimum.at(lowest, i, before[j])
+        np.minimum.at(lowest, j, before[i])
+    return np.stack([nodes[lowest], nodes])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,17 +167,62 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
 
+def _incidence(sets: list[np.ndarray], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``sets`` hold which of the ``known`` shingles (sorted), in the order of ``known``."""
+    owner, found = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    at = np.searchsorted(known, found)
+    held = known[np.minimum(at, len(known) - 1)] == found
+    order = np.argsort(at[held], kind="stable")
+    return owner[held][order], at[held][order]
+
+
+def _shared(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` shares with each set of ``b``."""
+    shared = np.zeros((len(a), len(b)))
+    known = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    if len(known):
+        sides = [(len(sets), *_incidence(sets, known)) for sets in (a, b)]
+        for start in range(0, len(known), _SHINGLE_BLOCK):
+            held = []
+            for size, owner, at in sides:
+                part = slice(*np.searchsorted(at, [start, start + _SHINGLE_BLOCK]))
+                held.append(np.zeros((size, _SHINGLE_BLOCK), dtype=np.float32))
+                held[-1][owner[part], at[part] - start] = 1
+            shared += held[0] @ held[1].T
+    return shared
+
+
+def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Between two blocks of documents, one link for each two components that have any."""
+    for batch in batches:
+        for blocks in batch.column(0):
+            sides = [blocks.values[k].values for k in (0, len(blocks.values) - 1)]
+            a, b = ([np.frombuffer(x, dtype=np.uint64) for x in side.field("shingles").to_pylist()] for side in sides)
+            x, y = (side.field("component").to_numpy() for side in sides)
+            shared = _shared(a, b)
+            total = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b]) - shared
+            i, j = np.nonzero((x[:, None] != y) & (shared >= SIMILARITY * total))
+            one = np.unique(np.sort(np.stack([x[i], y[j]]), axis=0), axis=1, return_index=True)[1]
+            ends = [pa.array(side.field("node").to_numpy()[k[one]]) for side, k in zip(sides, (i, j), strict=True)]
+            yield pa.RecordBatch.from_arrays(ends, ["src", "dst"])
+
+
 def _ends(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("src", "dst")).alias("node"))
 
 
+def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents in ``wanted`` (``doc_id``)."""
+    texts = split_by_keys(documents, wanted)[0].join(wanted, "doc_id", "left_semi")
+    return texts.mapInArrow(_shingle_sets, "node long, shingles binary")
+
+
 def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets overlap enough, as ``src`` and ``dst``."""
     pairs = written(pairs, "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = written(wanted, "candidate-documents")
-    texts = split_by_keys(documents, wanted)[0].join(wanted, "doc_id", "left_semi")
-    sets = texts.mapInArrow(_shingle_sets, "node long, shingles binary").checkpoint()
+    sets = _sets_of(documents, wanted).checkpoint()
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -185,8 +245,8 @@ def _neighbours(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
     return signed.mapInArrow(_within_distance, "a long, b long").distinct()
 
 
-def _remaining(buckets: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """All other pairs of a bucket that could still join two components.
+def _close_groups(buckets: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups (``node``, ``component``) that hold all other pairs which could still join two components.
 
     Buckets whose members are all connected already are done. The others are
     cut into blocks by set size; only blocks that hold different components
@@ -211,7 +271,34 @@ def _remaining(buckets: DataFrame, nodes: DataFrame, components: DataFrame) -> D
         & (F.col("a.most") >= SIMILARITY * F.col("b.least")),
     )
     pairs = pairs.select("a.key", "a.members", F.col("b.members").alias("others"))
-    return pairs.mapInArrow(_across, "a long, b long").distinct()
+    close = pairs.mapInArrow(_across, "src long, dst long")
+    # A document is close to others in many buckets. Linking all of these with the smallest makes most edges equal.
+    near = close.groupBy("dst").agg(F.min("src").alias("lowest"), F.collect_set("src").alias("others"))
+    edges = near.select(F.col("lowest").alias("src"), F.explode(F.array_append("others", F.col("dst"))).alias("dst"))
+    edges = written(edges.distinct(), "close-documents")
+    return connected_components(_ends(edges), edges)
+
+
+def _links_within(documents: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Links (``src``, ``dst``) that join all linked components inside each of the ``groups``.
+
+    The full sets of a group are cut into blocks, and every two blocks are
+    compared inside a task. There is one row for two blocks and none for two
+    documents, and large groups are spread over many tasks.
+    """
+    wanted = written(groups.select(F.col("node").alias("doc_id")), "candidate-documents")
+    sets = _sets_of(documents, wanted).join(groups.withColumnRenamed("component", "group"), "node")
+    sets = written(sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "sets")
+    needed = F.greatest(F.count("*") / _BUCKET_BLOCK, F.sum(F.length("shingles")) / _BLOCK_BYTES)
+    # Groups that need several blocks are large, so there are few of them.
+    large = F.broadcast(sets.groupBy("group").agg(F.ceil(needed).alias("blocks")).filter("blocks > 1"))
+    placed = sets.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    blocks = placed.groupBy("group", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("node", "component", "shingles")).alias("members")
+    )
+    each = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = each.groupBy("group", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
+    return pairs.agg(F.collect_list("members").alias("sides")).select("sides").mapInArrow(_links_across, "src long, dst long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -230,6 +317,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     node is first compared with two others only; after these links are
     confirmed, pairs are compared only where they could still join different
     components, so a group of thousands of copies costs as much as its size.
+    These last comparisons use the full sets, block by block, so documents that
+    share much but too little for a link make no row per pair.
     """
     checkpoint_root(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -258,7 +347,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     links = written(_confirmed(documents, _neighbours(buckets, nodes)), "links")
     components = connected_components(_ends(links), links)
-    links = links.unionByName(_confirmed(documents, _remaining(buckets, nodes, components)))
+    links = links.unionByName(_links_within(documents, _close_groups(buckets, nodes, components), components))
     links = written(links.unionByName(same_id.filter("src <> dst").distinct()), "links")
     components = connected_components(_ends(links), links)
     return described.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

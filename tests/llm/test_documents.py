@@ -7,11 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_texts import prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import sheetstar.llm.near_duplicates as near_duplicates_module
 from sheetstar.llm.decontamination import contained_items, without_benchmark
 from sheetstar.llm.license_scan import license_notices
 from sheetstar.llm.line_templates import recurring_lines, without_recurring_lines
@@ -20,6 +22,7 @@ from sheetstar.llm.packing import Packer, pack
 from sheetstar.llm.quality_rules import judge, passing
 from sheetstar.llm.repeated_passages import repeated_passages, without_repeats
 from sheetstar.llm.token_files import scan_token_files, write_token_files
+from sheetstar.operators.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -66,6 +69,40 @@ def test_copies_of_one_text_with_different_changes_meet_through_it(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_close_documents_make_no_row_per_pair():
+    # Made-up signatures: all meet under the first key, and any two are close.
+    rng = np.random.default_rng(1)
+    sketch, members = rng.integers(0, 256, 256, dtype=np.uint8), []
+    for node in range(60):
+        own = sketch.copy()
+        own[rng.choice(256, 40, replace=False)] += 1 + node
+        symbols = np.concatenate([np.zeros(4), rng.integers(1, 1 << 16, 60)]).astype("<u2")
+        members.append({"node": node, "component": node, "n": 100, "signature": symbols.tobytes() + own.tobytes()})
+    bucket = pa.RecordBatch.from_pydict({"key": [0], "members": [members], "others": [members]})
+    found = [tuple(row.values()) for batch in near_duplicates_module._across(iter([bucket])) for row in batch.to_pylist()]
+    assert sorted(found) == [(0, node) for node in range(60)]
+
+
+def test_groups_of_close_documents_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "_BUCKET_BLOCK", 4)
+    words, rows = prose(32, 150).split(), []
+    for k in range(24):
+        changed = random.Random(k).sample(range(5, 145, 5), 2 + k % 3)
+        rows.append((k, " ".join(f"new{k}" if at in changed else word for at, word in enumerate(words))))
+    sets = [_shingles(text) for _, text in rows]
+    want = list(range(24))
+    for _ in rows:
+        for i, a in enumerate(sets):
+            want[i] = min(want[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b))
+    assert 1 < len(set(want)) < 24
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = spark.createDataFrame([(k, 0) for k in range(24)], "node long, component long")
+    alone = groups.select("node", F.col("node").alias("component"))
+    links = near_duplicates_module._links_within(documents, groups, alone)
+    found = {r.node: r.component for r in connected_components(groups, links).collect()}
+    assert [found[k] for k in range(24)] == want
+
+
 def test_quality_measures_equal_brute_force(documents, texts):
     want = []
     for i, text in texts:

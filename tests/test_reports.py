@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 from sheetstar.plans import quality, reports
+from sheetstar.sources.scratch import written
+from sheetstar.sources.sinks import Lake
 
 
 def _rows(df):
@@ -95,3 +97,10 @@ def test_sales_typed_twice_are_found_without_moving_their_comments(spark, capsys
     found.explain()
     moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert moved and not any("comentarios" in line for line in moved)
+
+
+def test_tables_are_stored_compactly(spark, tmp_path):
+    rows = spark.range(10)
+    for stored in (written(rows, "rows"), Lake(spark, str(tmp_path)).write("bronze", "b_linhas", rows)):
+        assert stored.count() == 10
+        assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())

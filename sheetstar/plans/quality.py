@@ -14,7 +14,7 @@ from sheetstar.functions.money import parse_money
 from sheetstar.functions.text import fold_accents, fold_spaces, normalize_phone
 from sheetstar.operators.graph import connected_components
 from sheetstar.operators.sheets import FILE, LINE, cells_by_header, clean_header_names, header_cells, unpivot_cells
-from sheetstar.plans.bronze import BLOCK_END, instalment_sales
+from sheetstar.plans.bronze import BLOCK_END, typed_sales
 
 
 # Header cells each sheet kind must carry, by line and cell.
@@ -180,13 +180,14 @@ def customer_phone_conflicts(bronze_instalment_sales: DataFrame) -> DataFrame:
 def unparseable_values_quarantine(instalment_rows: DataFrame) -> DataFrame:
     """Workbook rows whose date, amount or instalment count cannot be used,
     with the first failing reason."""
-    typed = instalment_sales(instalment_rows)
+    typed = typed_sales(instalment_rows)
     reason = (
         F.when(F.col("data_do_pagamento").isNull(), F.lit("data"))
         .when(F.col("valor_parcela").isNull(), F.lit("valor"))
         .when(F.col("quantidade_de_vezes").isNull() | (F.col("quantidade_de_vezes") < 1), F.lit("parcelas"))
     )
-    return typed.select(FILE, LINE, reason.alias("motivo")).filter(F.col("motivo").isNotNull())
+    # Workbooks that landed twice repeat their rows; few rows are left by then.
+    return typed.filter(reason.isNotNull()).withColumn("motivo", reason).distinct().select(FILE, LINE, "motivo")
 
 
 def seller_name_variants(bronze_instalment_sales: DataFrame) -> DataFrame:

@@ -156,3 +156,11 @@ def test_growth_and_rank(spark):
     df = spark.createDataFrame([(1, 100.90), (2, 100.90), (3, 100.10)], "s int, total double")
     ranks = {r.s: r.r for r in df.select("s", rank_within([], "total").alias("r")).collect()}
     assert ranks == {1: 1, 2: 1, 3: 2}
+
+
+def test_first_due_date_is_worked_out_once_per_sale(spark):
+    sales = spark.createDataFrame([("20250131", 3)], "d string, n int")
+    got = expand_instalments(sales, F.try_to_date("d", "yyyyMMdd"), F.col("n"), ["n"])
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("yyyyMMdd"), "the date is read below the explosion"
+    assert sorted(str(row.vencimento) for row in got.collect()) == ["2025-01-31", "2025-02-28", "2025-03-31"]

@@ -104,3 +104,16 @@ def test_tables_are_stored_compactly(spark, tmp_path):
     for stored in (written(rows, "rows"), Lake(spark, str(tmp_path)).write("bronze", "b_linhas", rows)):
         assert stored.count() == 10
         assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
+def test_unusable_rows_are_found_in_one_pass(spark):
+    rows = [("a", 2, "x", "1,00", 1), ("a", 2, "x", "1,00", 1), ("a", 3, "1/2/2025", "x", 1), ("a", 4, "1/2/2025", "1,00", 0)]
+    # The sales are made up for the test.
+    sales = spark.createDataFrame(
+        [(*row, None, None, "", "", "", "") for row in [*rows, ("a", 5, "1/2/2025", "1,00", 1)]],
+        "arquivo string, linha int, data_do_pagamento_texto string, valor_parcela_texto string, quantidade_de_vezes bigint, "
+        "data_do_pagamento date, valor_parcela_num double, tipo_produto string, nome string, whatsapp string, vendedor string",
+    )
+    found = quality.unparseable_values_quarantine(written(sales, "test-sales"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert _rows(found) == [("a", 2, "data"), ("a", 3, "valor"), ("a", 4, "parcelas")]

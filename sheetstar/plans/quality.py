@@ -148,15 +148,16 @@ def expense_item_spelling_issues(spark: SparkSession, bronze_expenses: DataFrame
 
 def duplicate_sale_rows_report(instalment_rows: DataFrame) -> DataFrame:
     """Sets of rows of one workbook that agree on every cell but the row
-    number; repeated (file, row) copies count once. Rows are compared by a
-    SHA-256 digest of their cells, so no comment or name goes through the shuffle."""
+    number; repeated (file, row) copies count once. Rows are compared by the first
+    128 bits of a SHA-256 digest of their cells, so no comment or name goes through
+    the shuffle."""
     # Adding zero makes -0.0 equal to 0.0, as in a comparison of the numbers.
     cells = [
         (F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c)
         for c, kind in instalment_rows.dtypes
         if c not in (FILE, LINE)
     ]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"}), 256))
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"}), 256), 1, 32))
     sets = instalment_rows.groupBy(FILE, digest.alias("__cells")).agg(F.array_sort(F.collect_set(LINE)).alias("linhas"))
     return sets.select(FILE, "linhas", F.size("linhas").cast("bigint").alias("copias")).filter(F.col("copias") >= 2)
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from sheetstar.plans import quality, reports
+from sheetstar.plans import quality, reports, silver
 from sheetstar.sources.scratch import written
 from sheetstar.sources.sinks import Lake
 
@@ -106,6 +106,25 @@ def test_tables_are_stored_compactly(spark, tmp_path):
         assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
 
 
+def _made_up_sales(spark):
+    # The sales are made up for the tests.
+    rows = [("a", 2, "Eva", 5, "10.00"), ("a", 3, "Eva", 5, "10.00"), ("a", 4, None, 6, "1.50"), ("b", 2, "Rui", 5, "10.00")]
+    return spark.createDataFrame(
+        [(file, line, "Ana", who, "Chip", dt.date(2025, 1, day), 2, Decimal(value)) for file, line, who, day, value in rows],
+        "arquivo string, linha int, nome string, vendedor string, tipo_produto string, data_do_pagamento date, "
+        "quantidade_de_vezes bigint, valor_parcela decimal(18,2)",
+    )
+
+
+def test_reports_without_sellers_join_none(spark):
+    sellers = spark.createDataFrame([(0, None), (1, "Eva"), (2, "Rui")], "id_vendedor bigint, nome_vendedor string")
+    terms = silver.instalment_terms(_made_up_sales(spark), sellers)
+    assert sorted(str(row.id_vendedor) for row in terms.collect()) == ["1", "1", "2", "None"]
+    mix = reports.product_type_monthly_mix(terms)
+    assert "Join" not in mix._jdf.queryExecution().optimizedPlan().toString()
+    assert _rows(mix) == [("Chip", 20250101, 4, Decimal("63.00"), 1.0)]
+
+
 def test_unusable_rows_are_found_in_one_pass(spark):
     rows = [("a", 2, "x", "1,00", 1), ("a", 2, "x", "1,00", 1), ("a", 3, "1/2/2025", "x", 1), ("a", 4, "1/2/2025", "1,00", 0)]
     # The sales are made up for the test.

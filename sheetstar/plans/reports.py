@@ -66,8 +66,8 @@ def receivables_aging_by_seller(instalment_fact: DataFrame, as_of: dt.date = DEF
     )
     due = F.col("vencimento")
     ahead = (F.year(due) * 12 + F.month(due)) - (as_of.year * 12 + as_of.month)
-    outstanding = expanded.filter(due > F.lit(as_of))
-    return outstanding.groupBy("id_vendedor", aging_bucket(ahead).alias("faixa")).agg(
+    outstanding = expanded.filter(due > F.lit(as_of)).select("id_vendedor", "valor_parcela", ahead.alias("__ahead"))
+    return outstanding.groupBy("id_vendedor", aging_bucket(F.col("__ahead")).alias("faixa")).agg(
         F.count(F.lit(1)).alias("parcelas"), _money_sum("valor_parcela").alias("valor")
     )
 

@@ -4,8 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 from sheetstar.plans import quality, reports, silver
+from sheetstar.plans.layers import Layers
 from sheetstar.sources.scratch import written
 from sheetstar.sources.sinks import Lake
+from sheetstar.sources.tables import Sources
 
 
 def _rows(df):
@@ -125,6 +127,20 @@ def test_reports_without_sellers_join_none(spark):
     assert _rows(mix) == [("Chip", 20250101, 4, Decimal("63.00"), 1.0)]
 
 
+def test_sales_are_summed_before_sellers_are_looked_up(spark):
+    sellers = spark.createDataFrame([(0, None), (1, "Eva"), (2, "Rui")], "id_vendedor bigint, nome_vendedor string")
+    tables = {"bronze_instalment_sales": _made_up_sales(spark), "dim_seller": sellers}
+    layers = Layers(Sources(spark, "unused"), frames=tables)
+    aging = layers.per_seller(lambda sales: reports.receivables_aging_by_seller(sales, dt.date(2025, 1, 31)))
+    plan = aging._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Aggregate"), "the join is above the sum"
+    assert _rows(aging) == [
+        (1, "0-3", 2, Decimal("20.00")),
+        (2, "0-3", 1, Decimal("10.00")),
+        (None, "0-3", 1, Decimal("1.50")),
+    ]
+
+
 def test_unusable_rows_are_found_in_one_pass(spark):
     rows = [("a", 2, "x", "1,00", 1), ("a", 2, "x", "1,00", 1), ("a", 3, "1/2/2025", "x", 1), ("a", 4, "1/2/2025", "1,00", 0)]
     # The sales are made up for the test.
